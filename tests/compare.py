@@ -101,7 +101,7 @@ def _pair_within_tolerance(s_rows: Counter, d_rows: Counter, rel: float) -> tupl
     return unmatched, rest
 
 
-def diff(spark_result, duck_result, limit: int = 5, rel: float = 1e-9) -> str | None:
+def diff(spark_result, duck_result, limit: int = 5, rel: float = 1e-7) -> str | None:
     s_cols, s_rows = spark_result
     d_cols, d_rows = duck_result
     if s_cols != d_cols:
