@@ -39,6 +39,9 @@ DEFAULT_ORDER = ("created_date", "transaction_id", "transactions_state")
 DEFAULT_BUCKET_SECONDS = 3600
 
 _UN, _UK, _T, _KIND, _B, _ISDATA = "_lw_un", "_lw_uk", "_lw_t", "_lw_kind", "_lw_b", "_lw_isdata"
+_PAYLOAD = "_lw_p"
+# Bucket of rows without a timestamp; they keep their place in the output.
+_NO_TIME_BUCKET = -(2**62)
 _KEY = [_UN, _UK, _B]
 
 
@@ -117,47 +120,51 @@ def user_timeline(
     r_cols = [f"_lw_r{i}" for i in range(len(running))]
     u_cols = [f"_lw_u{i}" for i in range(len(user_totals))]
 
-    data = df.withColumns(
-        {
-            _UN: un,
-            _UK: uk,
-            _T: seconds,
-            _KIND: F.lit(0),
-            _ISDATA: F.lit(1),
-            **{c: _indicator(spec.when) for c, spec in zip(t_cols, trailing)},
-            **{c: _indicator(spec.when) for c, spec in zip(r_cols, running)},
-            **{c: expr for c, expr in zip(u_cols, user_totals.values())},
-        }
-    ).withColumn(_B, F.floor(F.col(_T) / F.lit(bucket_seconds)))
-
-    records = data
-    for horizon in sorted({spec.seconds for spec in trailing}):
-        expiry_t = F.col(_T) + F.lit(horizon + 1)
-        deltas = {
-            c: (-F.col(c) if spec.seconds == horizon else F.lit(0)).alias(c)
-            for c, spec in zip(t_cols, trailing)
-        }
-        relevant = F.lit(False)
-        for c, spec in zip(t_cols, trailing):
-            if spec.seconds == horizon:
-                relevant = relevant | (F.col(c) != 0)
-        expiries = data.filter(relevant).select(
-            F.col(_UN),
-            F.col(_UK),
-            expiry_t.alias(_T),
-            F.lit(1).alias(_KIND),
-            F.lit(0).alias(_ISDATA),
-            *deltas.values(),
-            *[F.lit(0).alias(c) for c in r_cols],
-            *[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in u_cols],
-            F.floor(expiry_t / F.lit(bucket_seconds)).alias(_B),
-        )
-        records = records.unionByName(expiries, allowMissingColumns=True)
+    # The row itself travels as one struct, so that expiry records carry a single NULL
+    # instead of a copy of every column.
+    base = df.select(
+        un.alias(_UN),
+        uk.alias(_UK),
+        seconds.alias(_T),
+        F.struct(*[F.col(c) for c in df.columns]).alias(_PAYLOAD),
+        *[_indicator(spec.when).alias(c) for c, spec in zip(t_cols, trailing)],
+        *[_indicator(spec.when).alias(c) for c, spec in zip(r_cols, running)],
+        *[expr.alias(c) for c, expr in zip(u_cols, user_totals.values())],
+    )
+    types = {f.name: f.dataType for f in base.schema.fields}
+
+    def event(kind: int, t: Column, deltas: list[Column], carry: bool) -> Column:
+        fields = [
+            F.lit(kind).alias(_KIND),
+            t.alias(_T),
+            F.lit(1 if kind == 0 else 0).alias(_ISDATA),
+            *[d.alias(c) for c, d in zip(t_cols, deltas)],
+            *[(F.col(c) if carry else F.lit(0)).alias(c) for c in r_cols],
+            *[(F.col(c) if carry else F.lit(None).cast(types[c])).alias(c) for c in u_cols],
+            (F.col(_PAYLOAD) if carry else F.lit(None).cast(types[_PAYLOAD])).alias(_PAYLOAD),
+        ]
+        return F.struct(*fields)
+
+    events = [event(0, F.col(_T), [F.col(c) for c in t_cols], carry=True)]
+    horizons = sorted({spec.seconds for spec in trailing})
+    for horizon in horizons:
+        deltas = [
+            (-F.col(c) if spec.seconds == horizon else F.lit(0)) for c, spec in zip(t_cols, trailing)
+        ]
+        events.append(event(1, F.col(_T) + F.lit(horizon + 1), deltas, carry=False))
+    exploded = base.select(_UN, _UK, F.explode(F.array(*events)).alias("_lw_e")).select(_UN, _UK, "_lw_e.*")
+    # An expiry record that cancels nothing is dropped before the shuffle.
+    useful = F.col(_KIND) == 0
+    for c in t_cols:
+        useful = useful | (F.col(c) != 0)
+    records = exploded.filter(useful).withColumn(
+        _B, F.coalesce(F.floor(F.col(_T) / F.lit(bucket_seconds)), F.lit(_NO_TIME_BUCKET))
+    )
 
     by_time = Window.partitionBy(*_KEY).orderBy(_T).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     by_sequence = (
         Window.partitionBy(*_KEY)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col(_KIND))
+        .orderBy(*[F.col(_PAYLOAD).getField(c).asc_nulls_first() for c in order], F.col(_KIND))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     within: dict[str, Column] = {f"{c}_in": F.sum(c).over(by_time) for c in t_cols}
@@ -192,19 +199,18 @@ def user_timeline(
     out = staged.filter(F.col(_KIND) == 0).join(summary, on=_KEY, how="inner")
     results: dict[str, Column] = {}
     for c, spec in zip(t_cols, trailing):
-        results[spec.name] = (F.col(f"{c}_in") + F.col(f"{c}_off")).cast("long")
+        results[spec.name] = (F.col(f"{c}_in") + F.col(f"{c}_off")).cast("long").alias(spec.name)
     for c, spec in zip(r_cols, running):
-        results[spec.name] = (F.col(f"{c}_in") + F.col(f"{c}_off")).cast("long")
+        results[spec.name] = (F.col(f"{c}_in") + F.col(f"{c}_off")).cast("long").alias(spec.name)
     if position is not None:
-        results[position] = (F.col("_lw_pos_in") + F.col("_lw_n_off")).cast("long")
+        results[position] = (F.col("_lw_pos_in") + F.col("_lw_n_off")).cast("long").alias(position)
     for c, name in zip(u_cols, user_totals):
-        results[name] = F.col(f"{c}_user")
+        results[name] = F.col(f"{c}_user").alias(name)
     for c, name in zip(totals_needed, trailing_user_totals):
-        results[f"{name}_user_total"] = F.col(f"{c}_user").cast("long")
+        results[f"{name}_user_total"] = F.col(f"{c}_user").cast("long").alias(f"{name}_user_total")
     if user_rows is not None:
-        results[user_rows] = F.col("_lw_rows_user").cast("long")
-    out = out.withColumns(results)
-    return out.select(*df.columns, *results.keys())
+        results[user_rows] = F.col("_lw_rows_user").cast("long").alias(user_rows)
+    return out.select(*[F.col(_PAYLOAD).getField(c).alias(c) for c in df.columns], *results.values())
 
 
 def with_previous(
@@ -227,14 +233,18 @@ def with_previous(
         raise ValueError("lookback must be shorter than a block")
     un, uk = _user_key(df, user)
     pos0 = F.col(position) - F.lit(1)
-    keyed = df.withColumns(
-        {_UN: un, _UK: uk, "_lw_blk": F.floor(pos0 / F.lit(block_rows)), "_lw_halo": F.lit(0)}
-    )
-    halo = keyed.filter(F.pmod(pos0, F.lit(block_rows)) >= F.lit(block_rows - reach)).withColumns(
-        {"_lw_blk": F.col("_lw_blk") + F.lit(1), "_lw_halo": F.lit(1)}
-    )
+    block = F.floor(pos0 / F.lit(block_rows))
+    own = F.struct(block.alias("_lw_blk"), F.lit(0).alias("_lw_halo"))
+    copy = F.struct((block + F.lit(1)).alias("_lw_blk"), F.lit(1).alias("_lw_halo"))
+    in_tail = F.pmod(pos0, F.lit(block_rows)) >= F.lit(block_rows - reach)
+    # Each row belongs to its block; the last ``reach`` rows of a block are also copied
+    # into the next one, from the same scan.
+    placed = df.select(
+        "*",
+        un.alias(_UN),
+        uk.alias(_UK),
+        F.explode(F.when(in_tail, F.array(own, copy)).otherwise(F.array(own))).alias("_lw_at"),
+    ).select("*", "_lw_at._lw_blk", "_lw_at._lw_halo")
     w = Window.partitionBy(_UN, _UK, "_lw_blk").orderBy(position)
-    looked = keyed.unionByName(halo).withColumns(
-        {name: F.lag(src, n).over(w) for name, (src, n) in previous.items()}
-    )
+    looked = placed.withColumns({name: F.lag(src, n).over(w) for name, (src, n) in previous.items()})
     return looked.filter(F.col("_lw_halo") == 0).select(*df.columns, *previous.keys())
