@@ -195,6 +195,22 @@ def adaptive_rules(th: AdaptiveThresholds = AdaptiveThresholds()) -> list[Rule]:
 
 RULE_SETS = ("static", "velocity", "adaptive")
 
+# Columns the rules and their history features read; selecting them before the features
+# are built keeps the rest of a wide row out of the shuffle.
+RULE_INPUT_COLUMNS = (
+    "transaction_id",
+    "user_id",
+    "transactions_type",
+    "amount_usd",
+    "transactions_state",
+    "ea_cardholderpresence",
+    "ea_merchant_mcc",
+    "ea_merchant_country",
+    "direction",
+    "created_date",
+    "country",
+)
+
 
 def screening_features(
     enriched: DataFrame,

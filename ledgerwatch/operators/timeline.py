@@ -120,46 +120,47 @@ def user_timeline(
     r_cols = [f"_lw_r{i}" for i in range(len(running))]
     u_cols = [f"_lw_u{i}" for i in range(len(user_totals))]
 
-    # The row itself travels as one struct, so that expiry records carry a single NULL
-    # instead of a copy of every column.
-    base = df.select(
-        un.alias(_UN),
-        uk.alias(_UK),
-        seconds.alias(_T),
-        F.struct(*[F.col(c) for c in df.columns]).alias(_PAYLOAD),
-        *[_indicator(spec.when).alias(c) for c, spec in zip(t_cols, trailing)],
-        *[_indicator(spec.when).alias(c) for c, spec in zip(r_cols, running)],
-        *[expr.alias(c) for c, expr in zip(u_cols, user_totals.values())],
-    )
-    types = {f.name: f.dataType for f in base.schema.fields}
-
-    def event(kind: int, t: Column, deltas: list[Column], carry: bool) -> Column:
-        fields = [
-            F.lit(kind).alias(_KIND),
-            t.alias(_T),
-            F.lit(1 if kind == 0 else 0).alias(_ISDATA),
-            *[d.alias(c) for c, d in zip(t_cols, deltas)],
-            *[(F.col(c) if carry else F.lit(0)).alias(c) for c in r_cols],
-            *[(F.col(c) if carry else F.lit(None).cast(types[c])).alias(c) for c in u_cols],
-            (F.col(_PAYLOAD) if carry else F.lit(None).cast(types[_PAYLOAD])).alias(_PAYLOAD),
-        ]
-        return F.struct(*fields)
-
-    events = [event(0, F.col(_T), [F.col(c) for c in t_cols], carry=True)]
-    horizons = sorted({spec.seconds for spec in trailing})
-    for horizon in horizons:
-        deltas = [
-            (-F.col(c) if spec.seconds == horizon else F.lit(0)) for c, spec in zip(t_cols, trailing)
-        ]
-        events.append(event(1, F.col(_T) + F.lit(horizon + 1), deltas, carry=False))
-    exploded = base.select(_UN, _UK, F.explode(F.array(*events)).alias("_lw_e")).select(_UN, _UK, "_lw_e.*")
-    # An expiry record that cancels nothing is dropped before the shuffle.
-    useful = F.col(_KIND) == 0
-    for c in t_cols:
-        useful = useful | (F.col(c) != 0)
-    records = exploded.filter(useful).withColumn(
-        _B, F.coalesce(F.floor(F.col(_T) / F.lit(bucket_seconds)), F.lit(_NO_TIME_BUCKET))
-    )
+    def records(wide: bool) -> DataFrame:
+        """Data and expiry records. The wide form carries the row as one struct (NULL on
+        expiry records); the narrow form carries only keys and counters, so the per-bucket
+        summary reads and shuffles just the columns its predicates need."""
+        carried = [F.struct(*[F.col(c) for c in df.columns]).alias(_PAYLOAD)] if wide else []
+        totals = [] if wide else [expr.alias(c) for c, expr in zip(u_cols, user_totals.values())]
+        base = df.select(
+            un.alias(_UN),
+            uk.alias(_UK),
+            seconds.alias(_T),
+            *carried,
+            *[_indicator(spec.when).alias(c) for c, spec in zip(t_cols, trailing)],
+            *[_indicator(spec.when).alias(c) for c, spec in zip(r_cols, running)],
+            *totals,
+        )
+        types = {f.name: f.dataType for f in base.schema.fields}
+        extra = [_PAYLOAD] if wide else u_cols
+
+        def event(kind: int, t: Column, deltas: list[Column]) -> Column:
+            carry = kind == 0
+            return F.struct(
+                F.lit(kind).alias(_KIND),
+                t.alias(_T),
+                F.lit(1 if carry else 0).alias(_ISDATA),
+                *[d.alias(c) for c, d in zip(t_cols, deltas)],
+                *[(F.col(c) if carry else F.lit(0)).alias(c) for c in r_cols],
+                *[(F.col(c) if carry else F.lit(None).cast(types[c])).alias(c) for c in extra],
+            )
+
+        events = [event(0, F.col(_T), [F.col(c) for c in t_cols])]
+        for horizon in sorted({spec.seconds for spec in trailing}):
+            deltas = [(-F.col(c) if spec.seconds == horizon else F.lit(0)) for c, spec in zip(t_cols, trailing)]
+            events.append(event(1, F.col(_T) + F.lit(horizon + 1), deltas))
+        exploded = base.select(_UN, _UK, F.explode(F.array(*events)).alias("_lw_e")).select(_UN, _UK, "_lw_e.*")
+        # An expiry record that cancels nothing is dropped before the shuffle.
+        useful = F.col(_KIND) == 0
+        for c in t_cols:
+            useful = useful | (F.col(c) != 0)
+        return exploded.filter(useful).withColumn(
+            _B, F.coalesce(F.floor(F.col(_T) / F.lit(bucket_seconds)), F.lit(_NO_TIME_BUCKET))
+        )
 
     by_time = Window.partitionBy(*_KEY).orderBy(_T).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     by_sequence = (
@@ -171,10 +172,13 @@ def user_timeline(
     within.update({f"{c}_in": F.sum(c).over(by_sequence) for c in r_cols})
     if position is not None:
         within["_lw_pos_in"] = F.sum(_ISDATA).over(by_sequence)
-    staged = records.withColumns(within)
+    staged = records(wide=True).withColumns(within)
 
     totals_needed = [t_cols[[s.name for s in trailing].index(n)] for n in trailing_user_totals]
-    summary = staged.groupBy(*_KEY).agg(
+    narrow = records(wide=False)
+    if totals_needed:
+        narrow = narrow.withColumns({f"{c}_in": F.sum(c).over(by_time) for c in totals_needed})
+    summary = narrow.groupBy(*_KEY).agg(
         F.sum(_ISDATA).alias("_lw_n"),
         *[F.sum(c).alias(f"{c}_tot") for c in t_cols + r_cols],
         *[F.sum(c).alias(f"{c}_tot") for c in u_cols],

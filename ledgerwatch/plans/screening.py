@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import decimal_sum, exact_mean, is_foreign, utc_date
 from ledgerwatch.operators.rules import (
+    RULE_INPUT_COLUMNS,
     AdaptiveThresholds,
     StaticThresholds,
     VelocityThresholds,
@@ -53,7 +54,7 @@ def classify_static(enriched: DataFrame, th: StaticThresholds = StaticThresholds
 def classify_velocity(enriched: DataFrame, th: VelocityThresholds = VelocityThresholds()) -> DataFrame:
     """Trailing counts of meaningful declines, cash withdrawals and foreign use, and is_fraud
     from rules B1-B4."""
-    features = screening_features(enriched, sets=("velocity",), velocity=th)
+    features = screening_features(enriched.select(*RULE_INPUT_COLUMNS), sets=("velocity",), velocity=th)
     return features.select(
         *CORE_COLUMNS,
         F.col("declined_over10_5d").alias("declined_txn_5d"),
@@ -65,7 +66,7 @@ def classify_velocity(enriched: DataFrame, th: VelocityThresholds = VelocityThre
 
 def classify_adaptive(enriched: DataFrame, th: AdaptiveThresholds = AdaptiveThresholds()) -> DataFrame:
     """Trailing counts, per-user baselines over the whole history and is_fraud from rules C1-C4."""
-    features = screening_features(enriched, sets=("adaptive",), adaptive=th)
+    features = screening_features(enriched.select(*RULE_INPUT_COLUMNS), sets=("adaptive",), adaptive=th)
     return features.select(
         *CORE_COLUMNS,
         F.col("declined_5d").alias("declined_txn_5d"),
@@ -80,7 +81,7 @@ def classify_adaptive(enriched: DataFrame, th: AdaptiveThresholds = AdaptiveThre
 
 def rule_hits(enriched: DataFrame, rule_set: str) -> DataFrame:
     """One row per enriched row with a boolean per rule of ``rule_set``, so that no rule hides another."""
-    features = screening_features(enriched, sets=(rule_set,))
+    features = screening_features(enriched.select(*RULE_INPUT_COLUMNS), sets=(rule_set,))
     return features.select(*ROW_ID, *[c.alias(n) for n, c in rule_flags(features, RULES[rule_set]).items()])
 
 
@@ -99,7 +100,9 @@ def trailing_activity_features(enriched: DataFrame) -> DataFrame:
         Trailing("atm_over10_3d", 259_200, atm & big),
         Trailing("cross_border_over10_90d", 7_776_000, foreign & big),
     ]
-    counted = user_timeline(enriched, trailing=specs)
+    inputs = enriched.select(*ROW_ID, "transactions_state", "transactions_type", "amount_usd",
+                             "ea_merchant_country", "country")
+    counted = user_timeline(inputs, trailing=specs)
     return counted.select(*ROW_ID, *[s.name for s in specs])
 
 
@@ -107,7 +110,9 @@ def user_baselines(enriched: DataFrame, th: AdaptiveThresholds = AdaptiveThresho
     """Per known user: rows, mean amount, declines over the whole history and the
     cross-border threshold (factor times the mean trailing 90-day foreign count)."""
     counted = user_timeline(
-        enriched.filter(F.col("user_id").isNotNull()),
+        enriched.filter(F.col("user_id").isNotNull()).select(
+            "user_id", "created_date", "amount_usd", "transactions_state", "ea_merchant_country", "country"
+        ),
         trailing=[Trailing("_cb", th.cross_border_seconds, is_foreign())],
     )
     return counted.groupBy("user_id").agg(
@@ -120,7 +125,7 @@ def user_baselines(enriched: DataFrame, th: AdaptiveThresholds = AdaptiveThresho
 
 def all_verdicts(enriched: DataFrame) -> DataFrame:
     """Enriched rows with all history features and the three is_fraud verdicts (one pass)."""
-    features = screening_features(enriched)
+    features = screening_features(enriched.select(*RULE_INPUT_COLUMNS))
     return features.withColumns(
         {f"is_fraud_{name}": any_flag(rules) for name, rules in RULES.items()}
     )
@@ -139,7 +144,7 @@ def transaction_verdicts(enriched: DataFrame) -> DataFrame:
 
 def rule_coverage_counts(enriched: DataFrame) -> DataFrame:
     """For each of the thirteen rules: rows it matches, and rows only it matches in its set."""
-    features = screening_features(enriched)
+    features = screening_features(enriched.select(*RULE_INPUT_COLUMNS))
     flags = {}
     for rules in RULES.values():
         flags.update({r.rule_id: r.column() for r in rules})
