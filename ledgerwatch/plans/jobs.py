@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.plans import enrich, ingest, screening, sequences
+from ledgerwatch.plans import analysis, enrich, ingest, screening, sequences
 from ledgerwatch.sources.tables import RawTables, TableStore
 
 ENRICHED_TABLE = "enriched"
@@ -297,3 +297,35 @@ def screening_batch_run_job(spark: SparkSession, folder: str) -> DataFrame:
         ("suspicious_detection", suspicious.count()),
     ]
     return spark.createDataFrame(rows, "output string, row_count bigint")
+
+
+# --- analyses ------------------------------------------------------------------------
+
+
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    labels = ingest.resolved_fraud_labels(_raw(spark, folder).fraud_reports())
+    return analysis.labelled_rows(_clean(spark, folder), labels)
+
+
+def amount_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.amount_anomalies(_clean(spark, folder))
+
+
+def unusual_locations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.unusual_locations(_clean(spark, folder))
+
+
+def fraud_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.fraud_profile(_labelled(spark, folder))
+
+
+def user_fraud_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.user_fraud_profile(_labelled(spark, folder), _raw(spark, folder).users())
+
+
+def feature_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.feature_correlations(_labelled(spark, folder))
+
+
+def categorical_association_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.categorical_association(_labelled(spark, folder))
