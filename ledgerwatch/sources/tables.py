@@ -5,11 +5,12 @@ and checks each against its declared schema.
 
 ``TableStore`` keeps job outputs as versioned Parquet tables under one root folder.
 A write goes to a fresh version folder; only after Spark has committed every file does
-a one-row record in the table's commit log make that version current. Readers always
-open the newest committed version, so a job stopped half-way never leaves a partial or
-doubled table behind: the rerun simply writes and commits another version. The commit
-records also carry an optional batch id, which lets incremental and streaming jobs skip
-a batch they already applied before a restart.
+a one-row record in the table's commit log make that version visible. A ``replace``
+commit makes its version the whole table; an ``append`` commit adds its version to the
+versions since the last replace. Readers only open committed versions, so a job stopped
+half-way never leaves a partial or doubled table behind: the rerun writes and commits
+another version. The commit records also carry an optional batch id, which lets
+incremental and streaming jobs skip a batch they already applied before a restart.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType(), False),
         T.StructField("batch_id", T.LongType(), True),
+        T.StructField("mode", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -136,42 +138,51 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def _latest(self, name: str) -> T.Row | None:
+    def _visible(self, name: str) -> list[str]:
+        """Versions making up the table: the last replace and every append after it."""
         commits = self._commits(name)
         if commits is None:
-            return None
-        return commits.orderBy(F.col("version").desc()).select("version", "batch_id").first()
+            return []
+        log = commits.select("version", "mode").orderBy("version").collect()
+        versions: list[str] = []
+        for row in log:
+            if row["mode"] == "replace":
+                versions = [row["version"]]
+            else:
+                versions.append(row["version"])
+        return versions
 
     def exists(self, name: str) -> bool:
-        return self._latest(name) is not None
-
-    def version(self, name: str) -> str | None:
-        latest = self._latest(name)
-        return None if latest is None else latest["version"]
+        return bool(self._visible(name))
 
-    def last_batch(self, name: str) -> int | None:
-        """Greatest batch id committed to ``name``, or None."""
+    def has_batch(self, name: str, batch_id: int) -> bool:
+        """Whether a commit of ``batch_id`` to ``name`` is already recorded."""
         commits = self._commits(name)
         if commits is None:
-            return None
-        return commits.agg(F.max("batch_id")).first()[0]
+            return False
+        return commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def read(self, name: str) -> DataFrame:
-        latest = self._latest(name)
-        if latest is None:
+        versions = self._visible(name)
+        if not versions:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self._table_root(name)}/v={latest['version']}")
+        return self.spark.read.parquet(*[f"{self._table_root(name)}/v={v}" for v in versions])
 
-    def replace(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Write ``df`` as the new current version of ``name`` and return it read back."""
+    def _write(self, name: str, df: DataFrame, mode: str, batch_id: int | None) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._table_root(name)}/v={version}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame(
-            [(version, batch_id, _now())], schema=_COMMIT_SCHEMA
-        )
+        record = self.spark.createDataFrame([(version, batch_id, mode, _now())], schema=_COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self._table_root(name) + "/_commits")
-        return self.spark.read.parquet(path)
+        return path
+
+    def replace(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Write ``df`` as the whole new content of ``name`` and return it read back."""
+        return self.spark.read.parquet(self._write(name, df, "replace", batch_id))
+
+    def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
+        """Add the rows of ``df`` to ``name`` as one more committed version."""
+        self._write(name, df, "append", batch_id)
 
 
 def _now():
