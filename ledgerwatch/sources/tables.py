@@ -48,6 +48,11 @@ TABLE_SCHEMAS = {
 STORE_ROOT_CONF = "spark.ledgerwatch.store.root"
 
 
+def table_files(table: str) -> str:
+    """File pattern of a raw table: ``<table>.parquet`` or numbered parts ``<table>_<n>.parquet``."""
+    return f"{table}{{,_*}}.parquet"
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw tables of one delivery folder, read with their declared schemas."""
@@ -56,7 +61,7 @@ class RawTables:
     folder: str
 
     def path(self, table: str) -> str:
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+        return f"{self.folder.rstrip('/')}/{table_files(table)}"
 
     def read(self, table: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(table))

@@ -33,13 +33,13 @@ from ledgerwatch.sources.schemas import (
     TRANSACTION_COLUMNS,
     TRANSACTION_SCHEMA,
 )
-from ledgerwatch.sources.tables import RawTables, TableStore, checkpoint_base, input_namespace
+from ledgerwatch.sources.tables import RawTables, TableStore, checkpoint_base, input_namespace, table_files
 from ledgerwatch.streaming.sinks import BATCH, append_once, latest_per_key, new_rows_only, replace_once
 
 FEEDS = {
-    "transactions": ("bank_transactions*.parquet", TRANSACTION_SCHEMA),
-    "state_updates": ("txn_state_updates*.parquet", STATE_UPDATE_SCHEMA),
-    "fraud_reports": ("fraud_reports*.parquet", FRAUD_REPORT_SCHEMA),
+    "transactions": (table_files("bank_transactions"), TRANSACTION_SCHEMA),
+    "state_updates": (table_files("txn_state_updates"), STATE_UPDATE_SCHEMA),
+    "fraud_reports": (table_files("fraud_reports"), FRAUD_REPORT_SCHEMA),
 }
 
 
