@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.plans import analysis, enrich, ingest, screening, sequences
+from ledgerwatch.plans import analysis, enrich, ingest, models, screening, sequences
 from ledgerwatch.sources.tables import RawTables, TableStore
 
 ENRICHED_TABLE = "enriched"
@@ -329,3 +329,28 @@ def feature_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def categorical_association_job(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.categorical_association(_labelled(spark, folder))
+
+
+# --- models --------------------------------------------------------------------------
+
+
+def isolation_forest_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.isolation_forest_scores(_clean(spark, folder))
+
+
+def local_outlier_factor_job(spark: SparkSession, folder: str) -> DataFrame:
+    return models.amount_lof(_clean(spark, folder))
+
+
+def fraud_model_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    labels = ingest.resolved_fraud_labels(raw.fraud_reports())
+    return models.train_fraud_model(_clean(spark, folder), raw.users(), labels, TableStore.for_input(spark, folder))
+
+
+def fraud_model_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score with the stored model, training it first if none was stored for this folder."""
+    store = TableStore.for_input(spark, folder)
+    if not store.exists(models.FRAUD_MODEL):
+        fraud_model_training_job(spark, folder).collect()
+    return models.score_fraud_model(_clean(spark, folder), _raw(spark, folder).users(), store)

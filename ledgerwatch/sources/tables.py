@@ -185,6 +185,22 @@ class TableStore:
         """Write ``df`` as the whole new content of ``name`` and return it read back."""
         return self.spark.read.parquet(self._write(name, df, "replace", batch_id))
 
+    def new_version_path(self, name: str) -> tuple[str, str]:
+        """A fresh (version, path) for content written by another writer, such as a model."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return version, f"{self._table_root(name)}/v={version}"
+
+    def commit_version(self, name: str, version: str) -> None:
+        """Make a version written at ``new_version_path`` the current content of ``name``."""
+        record = self.spark.createDataFrame([(version, None, "replace", _now())], schema=_COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self._table_root(name) + "/_commits")
+
+    def current_path(self, name: str) -> str:
+        versions = self._visible(name)
+        if not versions:
+            raise FileNotFoundError(f"{name!r} has no committed version under {self.root}")
+        return f"{self._table_root(name)}/v={versions[-1]}"
+
     def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
         """Add the rows of ``df`` to ``name`` as one more committed version."""
         self._write(name, df, "append", batch_id)
