@@ -32,12 +32,14 @@ from ledgerwatch.sources.schemas import (
     STATE_UPDATE_SCHEMA,
     TRANSACTION_COLUMNS,
     TRANSACTION_SCHEMA,
+    USER_SCHEMA,
 )
 from ledgerwatch.sources.tables import RawTables, TableStore, checkpoint_base, input_namespace, table_files
 from ledgerwatch.streaming.sinks import BATCH, append_once, latest_per_key, new_rows_only, replace_once
 
 FEEDS = {
     "transactions": (table_files("bank_transactions"), TRANSACTION_SCHEMA),
+    "users": (table_files("bank_users"), USER_SCHEMA),
     "state_updates": (table_files("txn_state_updates"), STATE_UPDATE_SCHEMA),
     "fraud_reports": (table_files("fraud_reports"), FRAUD_REPORT_SCHEMA),
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 from collections import Counter
 
@@ -16,7 +17,9 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in RAW_TABLES:
-        # A table is one file or several numbered parts of one feed.
+        # A table is one file or several numbered parts of one feed; a feed may be absent.
+        if not glob.glob(f"{folder}/{table}*.parquet"):
+            continue
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}*.parquet')")
     return con
 

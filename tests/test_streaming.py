@@ -80,3 +80,35 @@ def test_rerun_without_new_files_changes_nothing(spark, arriving_feed):
     again = spark_rows(streaming.stream_ingest_transactions_job(spark, live))
     assert diff(first, again) is None
     assert sum(first[1].values()) == jobs.ingest_transactions_job(spark, live).count()
+
+
+def test_refreshed_enriched_table_equals_full_enrichment_after_every_arrival(spark, folder_odd):
+    """Users arrive after some of their transactions and some users arrive twice; after each
+    run the stored table equals enriching everything received so far."""
+    import pyarrow as pa
+
+    from ledgerwatch.plans import enrich
+    from ledgerwatch.streaming import refresh
+
+    staging = tempfile.mkdtemp(prefix="refresh-staging-")
+    live = tempfile.mkdtemp(prefix="refresh-live-")
+    tx_files = _split_feed(folder_odd, staging, "bank_transactions", 3)
+    users = pq.read_table(os.path.join(folder_odd, "bank_users.parquet"))
+    half = users.num_rows // 2
+    # The user feed starts with an empty file; the third file repeats the first few users of
+    # the second one (a re-export).
+    user_parts = [users.slice(0, 0), users.slice(0, half), pa.concat_tables([users.slice(half), users.slice(0, 5)])]
+    user_files = []
+    for i, part in enumerate(user_parts):
+        path = os.path.join(staging, f"bank_users_{i:03d}.parquet")
+        pq.write_table(part, path)
+        user_files.append(path)
+
+    steps = [[user_files[0], tx_files[0]], [user_files[1], tx_files[1]], [tx_files[2]], [user_files[2]]]
+    for step in steps:
+        for path in step:
+            shutil.copy(path, live)
+        result = refresh.refresh_enriched_table_job(spark, live)
+        con = duckdb_over(live)
+        problem = diff(spark_rows(result), duck_rows(con, enrich.ENRICHED_ROWS_SQL))
+        assert problem is None, problem
