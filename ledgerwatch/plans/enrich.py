@@ -182,8 +182,11 @@ def alpha2_lookup(country_codes: DataFrame) -> DataFrame:
 
 def cross_border_iso_counts(enriched: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Per user, rows at merchants outside the home country, comparing ISO codes through the
-    code table rather than by prefix, and the distinct foreign countries among them."""
-    lookup = F.broadcast(alpha2_lookup(country_codes))
+    code table rather than by prefix, and the distinct foreign countries among them.
+
+    The lookup carries no broadcast hint: Spark broadcasts it when its measured size is under
+    the broadcast threshold (a code table is), and joins by shuffle otherwise."""
+    lookup = alpha2_lookup(country_codes)
     normalised = enriched.select(
         "user_id", "country", F.upper(F.trim(F.col("ea_merchant_country"))).alias("code")
     )
@@ -207,7 +210,7 @@ def declined_by_merchant_category(transactions: DataFrame, mcc_codes: DataFrame)
             F.count_distinct("user_id").alias("users"),
         )
     )
-    codes = F.broadcast(mcc_codes.select(F.col("mcc").alias("ea_merchant_mcc"), "category", "description"))
+    codes = mcc_codes.select(F.col("mcc").alias("ea_merchant_mcc"), "category", "description")
     return per_code.join(codes, on="ea_merchant_mcc", how="left").select(
         "ea_merchant_mcc", "category", "description", "declined_rows", "declined_amount", "users"
     )
