@@ -163,16 +163,21 @@ def user_timeline(
         )
 
     by_time = Window.partitionBy(*_KEY).orderBy(_T).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # The sequence starts with the timestamp, whose whole second is _T, so leading with _T
+    # keeps the data rows in sequence order and lets one sort serve both windows. Expiry
+    # records fall between them but add nothing to positions or running counts.
     by_sequence = (
         Window.partitionBy(*_KEY)
-        .orderBy(*[F.col(_PAYLOAD).getField(c).asc_nulls_first() for c in order], F.col(_KIND))
+        .orderBy(F.col(_T), *[F.col(_PAYLOAD).getField(c).asc_nulls_first() for c in order], F.col(_KIND))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within: dict[str, Column] = {f"{c}_in": F.sum(c).over(by_time) for c in t_cols}
-    within.update({f"{c}_in": F.sum(c).over(by_sequence) for c in r_cols})
+    along: dict[str, Column] = {f"{c}_in": F.sum(c).over(by_sequence) for c in r_cols}
     if position is not None:
-        within["_lw_pos_in"] = F.sum(_ISDATA).over(by_sequence)
-    staged = records(wide=True).withColumns(within)
+        along["_lw_pos_in"] = F.sum(_ISDATA).over(by_sequence)
+    # Sequence columns first: the time window above them then reads rows already sorted.
+    staged = records(wide=True).withColumns(along).withColumns(
+        {f"{c}_in": F.sum(c).over(by_time) for c in t_cols}
+    )
 
     totals_needed = [t_cols[[s.name for s in trailing].index(n)] for n in trailing_user_totals]
     narrow = records(wide=False)
