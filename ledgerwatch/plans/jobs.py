@@ -248,6 +248,10 @@ def user_baselines_job(spark: SparkSession, folder: str) -> DataFrame:
     return screening.user_baselines(_enriched(spark, folder))
 
 
+def user_velocity_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return screening.user_velocity_percentiles(_enriched(spark, folder))
+
+
 def transaction_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return screening.transaction_verdicts(_enriched(spark, folder))
 

@@ -106,6 +106,45 @@ def trailing_activity_features(enriched: DataFrame) -> DataFrame:
     return counted.select(*ROW_ID, *[s.name for s in specs])
 
 
+VELOCITY_COUNTS = ("rows_24h", "declined_5d", "atm_3d", "cross_border_90d")
+
+
+def percentile_label(q: float) -> str:
+    """Column suffix of a percentile: 0.5 -> p50, 0.995 -> p99_5."""
+    return "p" + f"{q * 100:g}".replace(".", "_")
+
+
+def user_velocity_percentiles(
+    enriched: DataFrame,
+    percentiles: tuple[float, ...] = (0.5, 0.9, 0.99),
+    counts: tuple[str, ...] = VELOCITY_COUNTS,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Per known user: rows, and for each trailing count that a rule compares with one fixed
+    limit for everybody, the percentiles of its values over the user's rows.
+
+    A limit can then follow the user (flag a count above the user's own 99th percentile)
+    instead of treating a heavy but steady user like a sudden burst. ``percentile_approx``
+    keeps a mergeable sketch per group, so a busy user's rows are combined map-side like any
+    other aggregate; the rank error is at most 1/``accuracy`` of the user's rows, and a user
+    with fewer rows than ``accuracy`` gets exact nearest-rank values.
+    """
+    features = trailing_activity_features(enriched).filter(F.col("user_id").isNotNull())
+    sketches = features.groupBy("user_id").agg(
+        F.count("*").alias("rows"),
+        *[F.percentile_approx(c, list(percentiles), accuracy).alias(f"_{c}") for c in counts],
+    )
+    return sketches.select(
+        "user_id",
+        "rows",
+        *[
+            F.col(f"_{c}")[i].alias(f"{c}_{percentile_label(q)}")
+            for c in counts
+            for i, q in enumerate(percentiles)
+        ],
+    )
+
+
 def user_baselines(enriched: DataFrame, th: AdaptiveThresholds = AdaptiveThresholds()) -> DataFrame:
     """Per known user: rows, mean amount, declines over the whole history and the
     cross-border threshold (factor times the mean trailing 90-day foreign count)."""
