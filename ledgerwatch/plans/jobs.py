@@ -283,6 +283,11 @@ def rule_performance_vs_labels_job(spark: SparkSession, folder: str) -> DataFram
     return screening.rule_performance_vs_labels(screening.transaction_verdicts(_enriched(spark, folder)), labels)
 
 
+def rule_threshold_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    labels = ingest.resolved_fraud_labels(_raw(spark, folder).fraud_reports())
+    return screening.rule_threshold_sweep(_enriched(spark, folder), labels)
+
+
 def screening_batch_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stored chain: enriched -> fraud_detection -> cross_border_counts, and
     enriched -> suspicious_detection; each step reads the stored output of the step before.

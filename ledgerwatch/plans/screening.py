@@ -307,6 +307,82 @@ def rule_performance_vs_labels(verdicts: DataFrame, labels: DataFrame) -> DataFr
     return totals.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
+# Amount floors tried by the sweep, in US dollars.
+DEFAULT_AMOUNT_FLOORS = (0.0, 10.0, 25.0, 50.0, 100.0, 250.0, 500.0, 1000.0, 2500.0, 5000.0)
+
+
+def flagged_amounts(enriched: DataFrame) -> DataFrame:
+    """Per transaction id and classifier: the largest amount among the id's flagged rows
+    (``flag_amount_<classifier>``), NULL when no row with an amount is flagged."""
+    verdicts = all_verdicts(enriched).filter(F.col("transaction_id").isNotNull())
+    return verdicts.groupBy("transaction_id").agg(
+        *[
+            F.max(F.when(F.col(f"is_fraud_{n}") == 1, F.col("amount_usd"))).alias(f"flag_amount_{n}")
+            for n in RULES
+        ]
+    )
+
+
+def amount_floor_sweep(
+    flag_amounts: DataFrame, labels: DataFrame, floors: tuple[float, ...] = DEFAULT_AMOUNT_FLOORS
+) -> DataFrame:
+    """Precision and recall of each classifier against the review verdicts when it also
+    requires the amount to exceed a floor, for every floor in ``floors``.
+
+    A labelled transaction counts as flagged at floor T when its ``flag_amount_<classifier>``
+    is above T. Labelled rows are first counted per classifier, verdict and floor bin (the
+    number of floors below the amount), so what is expanded to every floor is at most
+    (classifiers x (floors + 1)) rows, however many labels there are.
+    """
+    grid = sorted({float(f) for f in floors})
+    joined = flag_amounts.join(
+        labels.select("transaction_id", "fraud_flag"), on="transaction_id", how="inner"
+    )
+    per_classifier = joined.select(
+        F.col("fraud_flag"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("classifier"), F.col(f"flag_amount_{n}").alias("amount"))
+                    for n in RULES
+                ]
+            )
+        ).alias("c"),
+    )
+    floors_below = sum(
+        (F.when(F.col("c.amount") > F.lit(t), F.lit(1)).otherwise(F.lit(0)) for t in grid), F.lit(0)
+    )
+    bins = per_classifier.groupBy(F.col("c.classifier").alias("classifier"), floors_below.alias("bin")).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("fraud_flag") == 1).alias("positives")
+    )
+    at_floor = bins.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))).alias("floor_index"))
+    above = F.col("floor_index") < F.col("bin")
+    swept = at_floor.groupBy("classifier", "floor_index").agg(
+        F.sum("rows").alias("labelled"),
+        F.sum("positives").alias("positives"),
+        F.sum(F.when(above, F.col("rows")).otherwise(F.lit(0))).alias("flagged"),
+        F.sum(F.when(above, F.col("positives")).otherwise(F.lit(0))).alias("true_positives"),
+    )
+    floor_values = F.array(*[F.lit(t) for t in grid])
+    return swept.select(
+        "classifier",
+        F.element_at(floor_values, F.col("floor_index") + 1).alias("amount_floor"),
+        F.col("labelled").cast("long").alias("labelled"),
+        F.col("positives").cast("long").alias("positives"),
+        F.col("flagged").cast("long").alias("flagged"),
+        F.col("true_positives").cast("long").alias("true_positives"),
+        F.try_divide(F.col("true_positives").cast("double"), F.col("flagged")).alias("precision"),
+        F.try_divide(F.col("true_positives").cast("double"), F.col("positives")).alias("recall"),
+    )
+
+
+def rule_threshold_sweep(
+    enriched: DataFrame, labels: DataFrame, floors: tuple[float, ...] = DEFAULT_AMOUNT_FLOORS
+) -> DataFrame:
+    """Precision and recall of each classifier at each amount floor, against review verdicts."""
+    return amount_floor_sweep(flagged_amounts(enriched), labels, floors)
+
+
 # --- Reference SQL (DuckDB, over the raw tables registered under their names) -----------
 
 _FEATURES_SQL = """
