@@ -57,7 +57,13 @@ def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: in
 
 
 def checkpoint_for(spark: SparkSession, folder: str, job: str) -> str:
-    return f"{checkpoint_base(spark)}/ledgerwatch/{input_namespace(folder)}/{job}"
+    """Checkpoint of ``job`` over the feeds in ``folder``, writing to that folder's store.
+
+    It is keyed by the store's location as well as the input, so the progress a checkpoint
+    records always belongs to the tables written with it: a store under another root starts
+    its streams from the first file instead of resuming another store's progress."""
+    store_root = TableStore.for_input(spark, folder).root
+    return f"{checkpoint_base(spark)}/ledgerwatch/{input_namespace(store_root)}/{job}"
 
 
 def _start(

@@ -82,6 +82,23 @@ def test_rerun_without_new_files_changes_nothing(spark, arriving_feed):
     assert sum(first[1].values()) == jobs.ingest_transactions_job(spark, live).count()
 
 
+def test_new_store_root_starts_streams_from_the_first_file(spark, arriving_feed):
+    """A checkpoint belongs to the store it was written with: pointing the session at a new
+    store root must not resume the old store's progress and leave the new store empty."""
+    live, publish = arriving_feed
+    for i in range(3):
+        publish(i)
+    first = spark_rows(streaming.stream_ingest_transactions_job(spark, live))
+    key = "spark.ledgerwatch.store.root"
+    old_root = spark.conf.get(key)
+    spark.conf.set(key, tempfile.mkdtemp(prefix="second-store-"))
+    try:
+        again = spark_rows(streaming.stream_ingest_transactions_job(spark, live))
+    finally:
+        spark.conf.set(key, old_root)
+    assert diff(first, again) is None
+
+
 def test_refreshed_enriched_table_equals_full_enrichment_after_every_arrival(spark, folder_odd):
     """Users arrive after some of their transactions and some users arrive twice; after each
     run the stored table equals enriching everything received so far."""
