@@ -18,7 +18,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,9 +96,14 @@ def fit_isolation_forest(
     trees: int = 100,
     sample_size: int = 256,
     seed: int | None = None,
+    key: Sequence[str] = (),
 ) -> pd.DataFrame:
     """Fit ``trees`` isolation trees, each on ``sample_size`` rows drawn without replacement.
 
+    With ``key`` columns, every random draw (the sample, the tree a row goes to and its rank
+    there) is a hash of the row's key and the seed, so a task that is run again after a lost
+    executor draws the same rows whatever order they arrive in. Without, ``rand`` is used.
+
     Returns the forest as a small pandas table of nodes (bounded by trees * (2 * sample_size - 1)).
     """
     seed = int(np.random.default_rng().integers(0, 2**31 - 1)) if seed is None else seed
@@ -106,19 +111,28 @@ def fit_isolation_forest(
     if total == 0:
         return pd.DataFrame(columns=[f.name for f in NODE_SCHEMA.fields])
     psi = min(sample_size, total)
-    vectors = df.select(*[F.col(c).cast("double").alias(c) for c in features])
+    keys = list(key)
+
+    def uniform(salt: int, *extra: Column) -> Column:
+        """A number in [0, 1) that depends only on the row's key (or ``rand`` without one)."""
+        if not keys:
+            return F.rand(seed + salt)
+        hashed = F.xxhash64(*[F.col(k) for k in keys], *extra, F.lit(seed + salt))
+        return hashed.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+
+    vectors = df.select(*[F.col(c).cast("double").alias(c) for c in features], *keys)
     if total <= psi * trees:
         # Small input: every tree draws its own psi rows from all rows.
         dealt = vectors.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
     else:
         fraction = min(1.0, 2.0 * psi * trees / total)
-        dealt = vectors.sample(fraction=fraction, seed=seed).withColumn(
-            "tree", F.floor(F.rand(seed + 1) * trees).cast("int")
+        dealt = vectors.filter(uniform(0) < F.lit(fraction)).withColumn(
+            "tree", F.floor(uniform(1) * trees).cast("int")
         )
-    ranked = dealt.withColumn("_key", F.rand(seed + 2)).withColumn(
+    ranked = dealt.withColumn("_key", uniform(2, F.col("tree"))).withColumn(
         "_pick", F.row_number().over(Window.partitionBy("tree").orderBy("_key"))
     )
-    chosen = ranked.filter(F.col("_pick") <= psi).drop("_key", "_pick")
+    chosen = ranked.filter(F.col("_pick") <= psi).drop("_key", "_pick", *keys)
     limit = int(math.ceil(math.log2(max(psi, 2))))
     names = list(features)
 

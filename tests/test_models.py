@@ -79,3 +79,21 @@ def test_fraud_model_reaches_held_out_quality(spark):
     scored = jobs.fraud_model_scoring_job(spark, folder)
     assert scored.filter((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
     assert scored.count() == jobs._clean(spark, folder).count()
+
+
+def test_keyed_forest_does_not_depend_on_row_order(spark):
+    """Made-up rows; the same rows in another order and partitioning give the same forest."""
+    from ledgerwatch.operators.isolation_forest import fit_isolation_forest
+
+    rnd = random.Random(3)
+    rows = [(i, float(rnd.randint(0, 500)), float(rnd.randint(0, 23))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "transaction_id long, f_amount double, f_hour double")
+    shuffled = df.repartition(5, F.col("f_hour")).sortWithinPartitions(F.col("f_amount").desc())
+
+    def fit(frame):
+        forest = fit_isolation_forest(frame, ["f_amount", "f_hour"], trees=6, sample_size=32, seed=9, key=["transaction_id"])
+        return forest.sort_values(["tree", "node"]).reset_index(drop=True)
+
+    first, second = fit(df), fit(shuffled)
+    assert len(first) > 6
+    assert first.equals(second)
