@@ -56,4 +56,6 @@ def small_side(df: DataFrame, rows: int) -> DataFrame:
 
 def ascii_lower(text: str | Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(F.col(text) if isinstance(text, str) else text, string.ascii_uppercase, string.ascii_lowercase)
+    text = F.col(text) if isinstance(text, str) else text
+    plain = F.octet_length(text) == F.char_length(text)  # ASCII only: lower() does the same, faster
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.common import ascii_lower, read_table, small_side, store
 
-#: Everything in ASCII but digits and letters separates words; text is in lower case by then.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Everything in ASCII but digits and letters separates words.
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _raw_words(text: str) -> Column:
@@ -27,8 +27,8 @@ def _words(text: str) -> Column:
 
 
 def _word_count(text: str) -> Column:
-    raw = _raw_words(text)
-    return F.coalesce(F.size(F.array_remove(raw, "")), F.lit(0)).cast("long")
+    found = F.size(F.array_remove(F.split(text, _SEPARATORS), ""))
+    return F.when(F.col(text).isNull(), F.lit(0)).otherwise(found).cast("long")
 
 
 def benchmark_windows(items: DataFrame, window: int) -> DataFrame:
@@ -51,7 +51,7 @@ def _rarest_words(documents: DataFrame, windows: DataFrame) -> DataFrame:
     vocabulary = windows.select(F.explode("words").alias("word")).distinct()
     size = vocabulary.count()
     counts = (
-        documents.select(F.explode(_raw_words("text")).alias("word"))
+        documents.select(F.explode_outer(_raw_words("text")).alias("word"))
         .join(small_side(vocabulary, size), "word")
         .groupBy("word")
         .count()
@@ -76,7 +76,7 @@ def phrase_index(documents: DataFrame, words: DataFrame, reach: int) -> DataFram
     pad = F.array_repeat(F.lit(""), reach)
     padded = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.concat(pad, _raw_words("text"), pad).alias("w"))
     return (
-        padded.select("doc_id", "text_key", "w", F.posexplode("w").alias("position", "word"))
+        padded.select("doc_id", "text_key", "w", F.posexplode_outer("w").alias("position", "word"))
         .join(words, "word")
         .select("doc_id", "text_key", "word", "position", F.slice("w", F.col("position") + 1 - reach, 2 * reach + 1).alias("around"), "windows")
     )
@@ -92,7 +92,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = 10) -> D
     """
     rare = store(_rarest_words(documents, benchmark_windows(items, window)), "rare-words")
     reach = window - 1
-    postings = phrase_index(documents, small_side(rare, rare.count()), reach)
+    postings = store(phrase_index(documents, small_side(rare, rare.count()), reach), "postings")
     exact = F.filter("windows", lambda w: F.slice("around", reach + 1 - w.offset, F.size(w.words)) == w.words)
     near = F.filter("windows", lambda w: F.size(F.array_except(w.words, "around")) == 0)
     return postings.select(
