@@ -77,8 +77,8 @@ def phrase_index(documents: DataFrame, words: DataFrame, reach: int) -> DataFram
     padded = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.concat(pad, _raw_words("text"), pad).alias("w"))
     return (
         padded.select("doc_id", "text_key", "w", F.posexplode_outer("w").alias("position", "word"))
-        .join(words, "word")
-        .select("doc_id", "text_key", "word", "position", F.slice("w", F.col("position") + 1 - reach, 2 * reach + 1).alias("around"), "windows")
+        .join(words, "word", "left_semi")
+        .select("doc_id", "text_key", "word", "position", F.slice("w", F.col("position") + 1 - reach, 2 * reach + 1).alias("around"))
     )
 
 
@@ -91,8 +91,8 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = 10) -> D
     without words and an empty table match nothing. Repeated rows match alike.
     """
     rare = store(_rarest_words(documents, benchmark_windows(items, window)), "rare-words")
-    reach = window - 1
-    postings = store(phrase_index(documents, small_side(rare, rare.count()), reach), "postings")
+    reach, size = window - 1, rare.count()
+    postings = store(phrase_index(documents, small_side(rare.select("word"), size), reach), "postings").join(small_side(rare, size), "word")
     exact = F.filter("windows", lambda w: F.slice("around", reach + 1 - w.offset, F.size(w.words)) == w.words)
     near = F.filter("windows", lambda w: F.size(F.array_except(w.words, "around")) == 0)
     return postings.select(
