@@ -18,12 +18,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import read_table, scratch_path, store
+from ledgerwatch.llm.common import read_table, scratch_path, small_side, store
 
 #: Payloads shorter than this are stored again rather than referred to.
 _SMALLEST_SHARED = 100
 #: One archive file ends when it reaches this size.
 _ARCHIVE_BYTES = 1 << 30
+#: One task reads about this much of the archives.
+_TASK_BYTES = 1 << 25
 #: Ranges closer than this are read together, up to the size of one request.
 _GAP, _REQUEST = 1 << 16, 1 << 23
 
@@ -99,13 +101,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    shared = (
+    shared = store(
         pages.select("page_id", F.octet_length("html").alias("size"), F.sha2(payload, 256).alias("digest"))
         .filter(F.col("size") >= _SMALLEST_SHARED)
         .groupBy("digest")
         .agg(F.min("page_id").cast("long").alias("first"), F.count("*").alias("n"))
         .filter("n > 1")
-        .select("digest", "first")
+        .select("digest", "first"),
+        "shared-payloads",
     )
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -131,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
 
-    return store(rows.join(shared, "digest", "left").mapInArrow(write, INDEX_SCHEMA), "warc-index")
+    return store(rows.join(small_side(shared, shared.count()), "digest", "left").mapInArrow(write, INDEX_SCHEMA), "warc-index")
 
 
 def _ranges(rows: Iterator[dict]) -> Iterator[list[dict]]:
@@ -164,7 +167,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*records), _RECORD)], schema=_RECORD)
 
     places = selected.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_SCHEMA)
+    total = places.agg(F.sum("length")).first()[0] or 0
+    return places.repartitionByRange(total // _TASK_BYTES + 1, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archive_uri(spark: SparkSession) -> str:
