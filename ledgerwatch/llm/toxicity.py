@@ -45,21 +45,36 @@ def grams(word: str) -> list[str]:
     return [marked[i : i + _GRAM] for i in range(max(1, len(marked) - _GRAM + 1))]
 
 
-def associations(texts: list[set[str]], labels: list[int]) -> dict[str, float]:
-    """For each term, the log ratio of its rates in toxic and other texts, shrunk when rare."""
-    toxic, other = Counter(), Counter()
-    for terms, label in zip(texts, labels):
-        (toxic if label else other).update(terms)
-    n1 = sum(labels)
-    n0 = len(labels) - n1
-    out = {}
-    for term in toxic.keys() | other.keys():
-        a, b = toxic[term], other[term]
-        weight = math.log((a + 0.5) / (n1 + 1)) - math.log((b + 0.5) / (n0 + 1))
-        weight *= (a + b) / (a + b + 4)
-        if abs(weight) >= 1:
-            out[term] = weight / 4
-    return out
+class TermCounts:
+    """In how many toxic and other texts each word and each n-gram occurs."""
+
+    def __init__(self) -> None:
+        self.texts = [0, 0]
+        self.words, self.grams = (Counter(), Counter()), (Counter(), Counter())
+
+    def add(self, text: str, label: int) -> None:
+        distinct = set(words(text))
+        self.texts[label] += 1
+        self.words[label].update(distinct)
+        self.grams[label].update({g for w in distinct for g in grams(w)})
+
+    def inputs(self, without: TermCounts | None = None) -> WordInputs:
+        """Word inputs weighted by these counts, less those of the part ``without``."""
+        return WordInputs(self._weights("words", without), self._weights("grams", without))
+
+    def _weights(self, kind: str, without: TermCounts | None) -> dict[str, float]:
+        """For each term, the log ratio of its rates in toxic and other texts, shrunk when rare."""
+        other, toxic = getattr(self, kind)
+        less_other, less_toxic = getattr(without, kind) if without else ({}, {})
+        n0, n1 = (n - (without.texts[i] if without else 0) for i, n in enumerate(self.texts))
+        out = {}
+        for term in toxic.keys() | other.keys():
+            a, b = toxic[term] - less_toxic.get(term, 0), other[term] - less_other.get(term, 0)
+            weight = math.log((a + 0.5) / (n1 + 1)) - math.log((b + 0.5) / (n0 + 1))
+            weight *= (a + b) / (a + b + 4)
+            if abs(weight) >= 1:
+                out[term] = weight / 4
+        return out
 
 
 @dataclass
@@ -211,20 +226,23 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * peaks + self.intercept, -30, 30)))
 
 
-def _training_windows(sample: list[tuple[str, int]], parts: int = 4) -> list[np.ndarray]:
-    """Input vectors of each text's windows, with weights learned from the other texts only."""
-    word_sets = [set(words(t)) for t, _ in sample]
-    gram_sets = [{g for w in ws for g in grams(w)} for ws in word_sets]
-    labels = [label for _, label in sample]
+def _training_windows(sample: list[tuple[str, int]], parts: int = 4) -> tuple[list[np.ndarray], WordInputs]:
+    """Input vectors of each text's windows, with weights learned from the other texts only.
+
+    Also returns the word inputs learned from all texts, for scoring new ones.
+    """
+    counts, total = [TermCounts() for _ in range(parts)], TermCounts()
+    for i, (text, label) in enumerate(sample):
+        counts[i % parts].add(text, label)
+        total.add(text, label)
     out: list = [None] * len(sample)
     for part in range(parts):
-        rest = [i for i in range(len(sample)) if i % parts != part]
-        inputs = WordInputs(*(associations([s[i] for i in rest], [labels[i] for i in rest]) for s in (word_sets, gram_sets)))
+        inputs = total.inputs(without=counts[part])
         own = [(i, inputs.windows(sample[i][0])) for i in range(part, len(sample), parts)]
         table = np.array(inputs.table, np.float32)
         for i, rows in own:
             out[i] = table[rows]
-    return out
+    return out, total.inputs()
 
 
 def fit_toxicity(sample: list[tuple[str, int]], updates: int = 600, batch: int = 128, seed: int = 7) -> ToxicityModel:
@@ -239,7 +257,7 @@ def fit_toxicity(sample: list[tuple[str, int]], updates: int = 600, batch: int =
     share = (labels.sum() + 0.5) / (len(labels) + 2)
     if len(set(labels)) < 2:
         return ToxicityModel(WordInputs({}, {}), None, 0.0, math.log(share / (1 - share)))
-    windows = _training_windows(sample)
+    windows, inputs = _training_windows(sample)
     owner = np.repeat(np.arange(len(sample)), [len(w) for w in windows])
     stacked, starts = np.concatenate(windows), np.cumsum([0, *(len(w) for w in windows)])
     network, draw = Network(seed), np.random.default_rng(seed)
@@ -264,9 +282,7 @@ def fit_toxicity(sample: list[tuple[str, int]], updates: int = 600, batch: int =
             adam.apply(network.gradients(memory, ((p - labels[owner[some]]) / len(some)).astype(np.float32)))
     peaks = np.maximum.reduceat(all_logits(), starts[:-1])
     slope, intercept = fit_logistic(peaks, labels)
-    word_sets = [set(words(t)) for t, _ in sample]
-    gram_sets = [{g for w in ws for g in grams(w)} for ws in word_sets]
-    return ToxicityModel(WordInputs(associations(word_sets, labels.tolist()), associations(gram_sets, labels.tolist())), network, slope, intercept)
+    return ToxicityModel(inputs, network, slope, intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -283,13 +299,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
 def document_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model = fit_toxicity(training_sample(documents, labels, "toxic", TOXICITY_FOLD, rows=3000))
+    model = fit_toxicity(training_sample(documents, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=20_000))
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", TOXICITY_FOLD.test().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def without_toxic(documents: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those scored as toxic by a model fitted on ``labelled`` texts."""
-    model = fit_toxicity(training_sample(labelled, labels, "toxic", TOXICITY_FOLD, rows=3000))
+    model = fit_toxicity(training_sample(labelled, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=20_000))
     scored = score_toxicity(documents, model, "_toxicity")
     return scored.filter("_toxicity < 0.5").drop("_toxicity")
