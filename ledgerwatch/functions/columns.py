@@ -72,13 +72,14 @@ def country_match(home: str | Column = "country", merchant: str | Column = "ea_m
 
 
 def round_half_up(numerator: Column, denominator: Column, digits: int = 2) -> Column:
-    """numerator / denominator rounded to ``digits`` decimals, halves away from zero.
+    """A ratio of two counts rounded to ``digits`` decimals, halves up.
 
-    Computed in DECIMAL so that a ratio such as 23/40 rounds as written (0.58), not as its
-    binary floating-point neighbour.
+    Computed in whole numbers, so it is rounded once: 23/40 gives 0.58 and 7,049,999 of
+    10,000,000 gives 0.70.
     """
-    exact = numerator.cast("decimal(38,0)") / denominator.cast("decimal(38,0)")
-    return F.round(exact, digits).cast("double")
+    twice = (numerator * F.lit(2 * 10**digits) + denominator).cast("decimal(38,0)")
+    whole = (twice - twice % (denominator * 2)) / (denominator * 2)
+    return whole.cast("double") / F.lit(float(10**digits))
 
 
 def decimal_sum(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ bounded table is collected and broadcast, and every row is scored in Arrow batch
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import sys
 
@@ -100,6 +100,9 @@ def fit_isolation_forest(
 ) -> pd.DataFrame:
     """Fit ``trees`` isolation trees, each on ``sample_size`` rows drawn without replacement.
 
+    One pool of about ``2 * trees * sample_size`` rows (all rows of a smaller table) is drawn
+    first, and every tree takes its own rows from the pool.
+
     With ``key`` columns, every random draw (the sample, the tree a row goes to and its rank
     there) is a hash of the row's key and the seed, so a task that is run again after a lost
     executor draws the same rows whatever order they arrive in. Without, ``rand`` is used.
@@ -121,15 +124,10 @@ def fit_isolation_forest(
         return hashed.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
     vectors = df.select(*[F.col(c).cast("double").alias(c) for c in features], *keys)
-    if total <= psi * trees:
-        # Small input: every tree draws its own psi rows from all rows.
-        dealt = vectors.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    else:
-        fraction = min(1.0, 2.0 * psi * trees / total)
-        dealt = vectors.filter(uniform(0) < F.lit(fraction)).withColumn(
-            "tree", F.floor(uniform(1) * trees).cast("int")
-        )
-    ranked = dealt.withColumn("_key", uniform(2, F.col("tree"))).withColumn(
+    fraction = min(1.0, 2.0 * psi * trees / total)
+    pool = vectors.filter(uniform(0) < F.lit(fraction)).withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    # four times the rows a tree needs are ranked for it, so that it never runs short
+    ranked = pool.withColumn("_key", uniform(2, F.col("tree"))).filter(F.col("_key") < 4.0 * psi / (fraction * total)).withColumn(
         "_pick", F.row_number().over(Window.partitionBy("tree").orderBy("_key"))
     )
     chosen = ranked.filter(F.col("_pick") <= psi).drop("_key", "_pick", *keys)
@@ -161,12 +159,12 @@ def score_isolation_forest(df: DataFrame, features: Sequence[str], forest: pd.Da
     }
     shared = spark.sparkContext.broadcast(packed)
     names = list(features)
-    out_schema = T.StructType(df.schema.fields + [T.StructField(score, T.DoubleType())])
 
-    def walk(batches):
+    @F.pandas_udf("double")
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         trees = shared.value
         for frame in batches:
-            x = frame[names].to_numpy(dtype=float)
+            x = frame.to_numpy(dtype=float)
             total = np.zeros(len(frame))
             for nodes in trees.values():
                 feature = nodes[:, 0].astype(int)
@@ -187,7 +185,7 @@ def score_isolation_forest(df: DataFrame, features: Sequence[str], forest: pd.Da
                     depth[rows] += 1
                 total += depth + _path_adjustment(size[at])
             mean = total / max(len(trees), 1)
-            frame[score] = np.power(2.0, -mean / norm) if norm > 0 else 1.0
-            yield frame
+            yield pd.Series(np.power(2.0, -mean / norm) if norm > 0 else np.ones(len(frame)))
 
-    return df.mapInPandas(walk, schema=out_schema)
+    # only the features enter Python, so all other columns keep their exact values
+    return df.withColumn(score, walk(F.struct(*[F.col(c).cast("double").alias(c) for c in names])))

@@ -197,7 +197,7 @@ def categorical_association(labelled: DataFrame, dimensions: Sequence[str] = FRA
         cells.join(rows_per_category, on=category, how="inner")
         .join(rows_per_flag, on=["dimension", "fraud_flag"], how="inner")
         .groupBy("dimension")
-        .agg(F.sum(F.col("observed") * F.col("observed") / (F.col("row_total") * F.col("col_total"))).alias("_q"))
+        .agg(F.sum((F.col("observed") / F.col("row_total")) * (F.col("observed") / F.col("col_total"))).alias("_q"))
     )
     stats = observed.join(shape, on="dimension", how="inner").withColumn(
         "chi_square", F.greatest(F.col("n") * F.col("_q") - F.col("n"), F.lit(0.0))

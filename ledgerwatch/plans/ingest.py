@@ -63,7 +63,7 @@ def transaction_quality_checks(transactions: DataFrame, users: DataFrame) -> Dat
         F.count_if(
             F.coalesce(~F.col("transactions_state").isin(*TRANSACTION_STATES), F.lit(True))
         ).alias("unknown_state"),
-        F.count_if(merchant.isNotNull() & ~merchant.rlike("^[A-Z]{3}$")).alias("bad_merchant_country"),
+        F.count_if(merchant.isNotNull() & ~merchant.rlike(r"^[A-Z]{3}\z")).alias("bad_merchant_country"),
     )
     distinct_rows = tx.distinct().agg(F.count("*")).scalar()
     conflicting = (
@@ -145,15 +145,20 @@ def latest_transaction_state(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_state_updates(clean: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each clean transaction its settled state; returns (updated rows, unmatched updates).
+def unmatched_state_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
+    """The update messages, each once and whole, that name no stored transaction."""
+    known = clean.select("transaction_id").distinct()
+    return updates.distinct().join(known, on="transaction_id", how="left_anti").select(*updates.columns)
 
-    Rows are neither added nor removed; updates naming no transaction go to the second table.
-    Re-applying the same settled states changes nothing.
+
+def apply_state_updates(clean: DataFrame, latest: DataFrame) -> DataFrame:
+    """Give each clean transaction its settled state.
+
+    Rows are neither added nor removed. Re-applying the same settled states changes nothing.
     """
     settled = latest.select("transaction_id", F.col("transactions_state").alias("_settled"), F.lit(True).alias("_hit"))
     merged = clean.join(settled, on="transaction_id", how="left")
-    updated = merged.select(
+    return merged.select(
         *[
             F.when(F.col("_hit"), F.col("_settled")).otherwise(F.col("transactions_state")).alias(c)
             if c == "transactions_state"
@@ -161,8 +166,6 @@ def apply_state_updates(clean: DataFrame, latest: DataFrame) -> tuple[DataFrame,
             for c in TRANSACTION_COLUMNS
         ]
     )
-    unmatched = latest.join(clean.select("transaction_id").distinct(), on="transaction_id", how="left_anti")
-    return updated, unmatched
 
 
 def state_transition_counts(clean: DataFrame, latest: DataFrame) -> DataFrame:

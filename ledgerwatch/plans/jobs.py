@@ -75,17 +75,18 @@ def latest_transaction_state_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.latest_transaction_state(_raw(spark, folder).state_updates())
 
 
-def apply_state_updates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert settled states into the stored transactions table (ingesting it first if absent)."""
+def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored clean transactions, ingested first if they never were."""
     store = TableStore.for_input(spark, folder)
-    if not store.exists(TRANSACTIONS_TABLE):
-        ingest_transactions_job(spark, folder)
-    raw = _raw(spark, folder)
-    base, _ = ingest.ingest_transactions(raw.transactions())
-    latest = ingest.latest_transaction_state(raw.state_updates())
-    updated, unmatched = ingest.apply_state_updates(base, latest)
-    store.replace(UNMATCHED_UPDATES_TABLE, unmatched)
-    return store.replace(TRANSACTIONS_TABLE, updated)
+    return store.read(TRANSACTIONS_TABLE) if store.exists(TRANSACTIONS_TABLE) else ingest_transactions_job(spark, folder)
+
+
+def apply_state_updates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert settled states into the stored transactions table; keep messages that match nothing."""
+    store, stored = TableStore.for_input(spark, folder), stored_transactions(spark, folder)
+    updates = _raw(spark, folder).state_updates()
+    store.replace(UNMATCHED_UPDATES_TABLE, ingest.unmatched_state_updates(stored, updates))
+    return store.replace(TRANSACTIONS_TABLE, ingest.apply_state_updates(stored, ingest.latest_transaction_state(updates)))
 
 
 def state_transition_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,8 +313,11 @@ def screening_batch_run_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    labels = ingest.resolved_fraud_labels(_raw(spark, folder).fraud_reports())
-    return analysis.labelled_rows(_clean(spark, folder), labels)
+    raw = _raw(spark, folder)
+    labels = ingest.resolved_fraud_labels(raw.fraud_reports())
+    # under one percent of rows are reviewed, so they are picked before copies are removed
+    reviewed = raw.transactions().join(labels.select("transaction_id"), "transaction_id", "left_semi")
+    return analysis.labelled_rows(ingest.ingest_transactions(reviewed)[0], labels)
 
 
 def amount_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +348,7 @@ def categorical_association_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def isolation_forest_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    return models.isolation_forest_scores(_clean(spark, folder))
+    return models.isolation_forest_scores(stored_transactions(spark, folder))
 
 
 def local_outlier_factor_job(spark: SparkSession, folder: str) -> DataFrame:

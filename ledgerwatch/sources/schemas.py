@@ -65,6 +65,22 @@ FRAUD_REPORT_SCHEMA = _schema(
     ("reason", T.StringType()),
 )
 
+REPORT_REVIEW_SCHEMA = _schema(
+    ("review_id", T.LongType()),
+    ("report_id", T.LongType()),
+    ("reviewer_id", T.LongType()),
+    ("fraud_flag", T.IntegerType()),
+    ("reviewed_at", T.TimestampType()),
+)
+
+CARD_MESSAGE_SCHEMA = _schema(
+    ("transaction_id", T.LongType()),
+    ("card_id", T.LongType()),
+    ("terminal_id", T.LongType()),
+    ("device_id", T.LongType()),
+    ("device_type", T.StringType()),
+)
+
 MCC_CODE_SCHEMA = _schema(
     ("mcc", T.IntegerType()),
     ("category", T.StringType()),

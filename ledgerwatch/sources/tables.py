@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.sources.schemas import (
+    CARD_MESSAGE_SCHEMA,
     COUNTRY_CODE_SCHEMA,
     FRAUD_REPORT_SCHEMA,
     MCC_CODE_SCHEMA,
+    REPORT_REVIEW_SCHEMA,
     STATE_UPDATE_SCHEMA,
     TRANSACTION_SCHEMA,
     USER_SCHEMA,
@@ -41,6 +43,8 @@ TABLE_SCHEMAS = {
     "bank_users": USER_SCHEMA,
     "txn_state_updates": STATE_UPDATE_SCHEMA,
     "fraud_reports": FRAUD_REPORT_SCHEMA,
+    "report_reviews": REPORT_REVIEW_SCHEMA,
+    "card_messages": CARD_MESSAGE_SCHEMA,
     "mcc_codes": MCC_CODE_SCHEMA,
     "country_codes": COUNTRY_CODE_SCHEMA,
 }
@@ -79,6 +83,12 @@ class RawTables:
     def fraud_reports(self) -> DataFrame:
         return self.read("fraud_reports")
 
+    def report_reviews(self) -> DataFrame:
+        return self.read("report_reviews")
+
+    def card_messages(self) -> DataFrame:
+        return self.read("card_messages")
+
     def mcc_codes(self) -> DataFrame:
         return self.read("mcc_codes")
 

@@ -26,6 +26,7 @@ from ledgerwatch.functions.columns import AMOUNT_DECIMAL, utc_date
 from ledgerwatch.operators.rules import static_rules
 from ledgerwatch.operators.timeline import Trailing, user_timeline
 from ledgerwatch.plans import enrich, ingest, sequences
+from ledgerwatch.plans.jobs import TRANSACTIONS_TABLE, stored_transactions
 from ledgerwatch.sources.schemas import (
     ENRICHED_COLUMNS,
     FRAUD_REPORT_SCHEMA,
@@ -35,7 +36,7 @@ from ledgerwatch.sources.schemas import (
     USER_SCHEMA,
 )
 from ledgerwatch.sources.tables import RawTables, TableStore, checkpoint_base, input_namespace, table_files
-from ledgerwatch.streaming.sinks import BATCH, append_once, latest_per_key, new_rows_only, replace_once
+from ledgerwatch.streaming.sinks import BATCH, append_once, latest_per_key, new_rows_only, of_same_days, replace_once
 
 FEEDS = {
     "transactions": (table_files("bank_transactions"), TRANSACTION_SCHEMA),
@@ -46,13 +47,14 @@ FEEDS = {
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of one raw feed, read with its declared schema in file order."""
+    """A file stream of one raw feed, read with its declared schema in file order.
+
+    A feed is single files or folders of part files, as Spark writes them."""
     pattern, schema = FEEDS[feed]
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
@@ -87,23 +89,28 @@ def _finish(query: StreamingQuery) -> None:
 # --- ingest --------------------------------------------------------------------------
 
 STREAM_TRANSACTIONS = "stream_transactions"
-STREAM_QUARANTINE = "stream_transactions_quarantine"
+INCREMENTAL_TRANSACTIONS = "incremental_transactions"
 
 
 def run_ingest_transactions(
-    spark: SparkSession, folder: str, store: TableStore, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    folder: str,
+    store: TableStore,
+    checkpoint: str,
+    available_now: bool = True,
+    table: str = STREAM_TRANSACTIONS,
 ) -> StreamingQuery:
-    """Append each micro-batch's new distinct rows to the clean table (an insert-only merge
-    against everything stored, so late re-deliveries are dropped) and its rows without an
-    id to the quarantine."""
+    """Append each micro-batch's new distinct rows to the clean ``table`` (an insert-only
+    merge, so late re-deliveries are dropped) and its rows without an id to the quarantine.
+    Copies have the same time, so a batch is compared only with stored rows of its own days."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(store, STREAM_QUARANTINE, batch.filter(F.col("transaction_id").isNull()), batch_id)
-        if store.has_batch(STREAM_TRANSACTIONS, batch_id):
+        append_once(store, f"{table}_quarantine", batch.filter(F.col("transaction_id").isNull()), batch_id)
+        if store.has_batch(table, batch_id):
             return
-        stored = store.read(STREAM_TRANSACTIONS) if store.exists(STREAM_TRANSACTIONS) else None
+        stored = of_same_days(store.read(table), batch) if store.exists(table) else None
         fresh = new_rows_only(batch.filter(F.col("transaction_id").isNotNull()), stored, TRANSACTION_COLUMNS)
-        store.append(STREAM_TRANSACTIONS, fresh, batch_id)
+        store.append(table, fresh.repartitionByRange("created_date").sortWithinPartitions("created_date"), batch_id)
 
     return _start(feed_stream(spark, folder, "transactions"), handle, checkpoint, available_now)
 
@@ -122,8 +129,9 @@ def incremental_transaction_ingest_job(spark: SparkSession, folder: str) -> Data
     inside a batch replays that batch without writing it twice.
     """
     store = TableStore.for_input(spark, folder)
-    _finish(run_ingest_transactions(spark, folder, store, checkpoint_for(spark, folder, "ingest")))
-    return store.read(STREAM_TRANSACTIONS).select(*TRANSACTION_COLUMNS)
+    checkpoint = checkpoint_for(spark, folder, "incremental_ingest")
+    _finish(run_ingest_transactions(spark, folder, store, checkpoint, table=INCREMENTAL_TRANSACTIONS))
+    return store.read(INCREMENTAL_TRANSACTIONS).select(*TRANSACTION_COLUMNS)
 
 
 # --- enrichment and row-level rules ---------------------------------------------------
@@ -326,25 +334,31 @@ def _winners(updates: DataFrame) -> DataFrame:
     )
 
 
+def _latest(winners: DataFrame) -> DataFrame:
+    latest = winners.groupBy("transaction_id").agg(F.max("w").alias("w"))
+    return latest.select("transaction_id", F.col("w.transactions_state").alias("transactions_state"))
+
+
 def stream_apply_state_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the state-update stream into the stored transactions table.
 
-    Each micro-batch appends its winners; the table reads as the clean transactions with
-    the greatest winner per transaction applied, so re-delivered or out-of-order messages
-    never undo a later change. Updates naming no stored transaction are also kept aside.
+    Each micro-batch logs its winners and rewrites the table with the greatest winner of
+    each transaction so far, so re-delivered or out-of-order messages never undo a later change.
+    Messages naming no stored transaction are kept aside.
     """
     store = TableStore.for_input(spark, folder)
-    clean = ingest.ingest_transactions(RawTables(spark, folder).transactions())[0]
+    stored_transactions(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(store, STREAM_WINNERS, _winners(batch), batch_id)
-        unmatched = batch.join(clean.select("transaction_id").distinct(), on="transaction_id", how="left_anti")
-        append_once(store, STREAM_UNMATCHED, unmatched, batch_id)
+        stored = store.read(TRANSACTIONS_TABLE)
+        append_once(store, STREAM_UNMATCHED, ingest.unmatched_state_updates(stored, batch), batch_id)
+        if not store.has_batch(TRANSACTIONS_TABLE, batch_id):
+            store.replace(TRANSACTIONS_TABLE, ingest.apply_state_updates(stored, _latest(store.read(STREAM_WINNERS))), batch_id)
 
     _finish(_start(feed_stream(spark, folder, "state_updates"), handle, checkpoint_for(spark, folder, "apply_updates"), True))
-    winners = store.read(STREAM_WINNERS).groupBy("transaction_id").agg(F.max("w").alias("w"))
-    latest = winners.select("transaction_id", F.col("w.transactions_state").alias("transactions_state"))
-    return ingest.apply_state_updates(clean, latest)[0]
+    # a table that was ingested anew since the last batch gets all earlier changes again
+    return ingest.apply_state_updates(store.read(TRANSACTIONS_TABLE), _latest(store.read(STREAM_WINNERS)))
 
 
 STREAM_LABELLED = "stream_labelled_reports"

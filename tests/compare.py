@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("bank_transactions", "bank_users", "txn_state_updates", "fraud_reports", "mcc_codes", "country_codes")
+RAW_TABLES = ("bank_transactions", "bank_users", "txn_state_updates", "fraud_reports", "report_reviews", "card_messages", "mcc_codes", "country_codes")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
