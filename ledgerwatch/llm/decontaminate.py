@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import ascii_lower, read_table, small_side, store
+from ledgerwatch.llm.common import ascii_lower, read_table, small_side
+from ledgerwatch.sources.scratch import store
 
 #: Everything in ASCII but digits and letters separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import read_table, small_side, store
-from ledgerwatch.llm.components import connected_components
+from ledgerwatch.llm.common import read_table, small_side
+from ledgerwatch.operators.components import connected_components
+from ledgerwatch.sources.scratch import store
 
 #: One verification task compares groups of up to twice this many shingles.
 _PART_SHINGLES = 1 << 21

@@ -18,7 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import read_table, scratch_path, small_side, store
+from ledgerwatch.llm.common import read_table, small_side
+from ledgerwatch.sources.scratch import scratch_path, store
 
 #: Payloads shorter than this are stored again rather than referred to.
 _SMALLEST_SHARED = 100
