@@ -10,8 +10,8 @@ stored result.
 Late data: transactions can arrive months after they happened, and every result here
 counts them at their own time. Jobs whose answer for a row depends on other rows of the
 same user (trailing counts, the previous transaction) keep the user's history in a
-stored table and recompute the touched users from it in each micro-batch, using the same
-skew-safe batch operators as the batch jobs; the newest recomputation of each user wins.
+stored table and recompute from it, in each micro-batch, the users and days that the batch
+can change, with the same skew-safe operators as the batch jobs; the newest result wins.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from ledgerwatch.sources.schemas import (
     USER_SCHEMA,
 )
 from ledgerwatch.sources.tables import RawTables, TableStore, checkpoint_base, input_namespace, table_files
-from ledgerwatch.streaming.sinks import BATCH, append_once, latest_per_key, new_rows_only, of_same_days, replace_once
+from ledgerwatch.streaming.sinks import BATCH, append_once, days_of, latest_per_key, new_rows_only, of_days, replace_once, utc_day_number
 
 FEEDS = {
     "transactions": (table_files("bank_transactions"), TRANSACTION_SCHEMA),
@@ -108,7 +108,7 @@ def run_ingest_transactions(
         append_once(store, f"{table}_quarantine", batch.filter(F.col("transaction_id").isNull()), batch_id)
         if store.has_batch(table, batch_id):
             return
-        stored = of_same_days(store.read(table), batch) if store.exists(table) else None
+        stored = of_days(store.read(table), days_of(batch)) if store.exists(table) else None
         fresh = new_rows_only(batch.filter(F.col("transaction_id").isNotNull()), stored, TRANSACTION_COLUMNS)
         store.append(table, fresh.repartitionByRange("created_date").sortWithinPartitions("created_date"), batch_id)
 
@@ -233,32 +233,49 @@ def _user_key(df: DataFrame) -> DataFrame:
     return df.withColumns({"_un": F.col("user_id").isNull(), "_uk": F.coalesce(F.col("user_id"), F.lit(0).cast("long"))})
 
 
-def _recompute_touched_users(
+def _recompute_touched(
     store: TableStore,
     prefix: str,
     batch: DataFrame,
     batch_id: int,
     compute: Callable[[DataFrame], DataFrame],
+    horizon_days: int | None,
 ) -> None:
-    """Add the batch to the user history, recompute the users it touches from their whole
-    history, and log the recomputation; each step is applied once per batch id."""
+    """Add the batch to the history, recompute what it can change and log the recomputation;
+    each step is applied once per batch id.
+
+    A row can change results up to ``horizon_days`` later, which in turn look that far back.
+    So the users of the batch are recomputed for these days only, from twice the horizon of
+    history. Without a horizon they are recomputed from their whole history.
+    """
     history_name, out_name, touch_name = f"{prefix}_history", f"{prefix}_output", f"{prefix}_touched"
-    append_once(store, history_name, batch, batch_id)
-    touched = _user_key(batch).select("_un", "_uk").distinct()
+    append_once(store, history_name, batch.sortWithinPartitions("created_date"), batch_id)
+    day = F.lit(0).cast("long") if horizon_days is None else utc_day_number("created_date")
+    later = F.explode(F.sequence(F.lit(0), F.lit(horizon_days or 0)))
+    touched = (
+        _user_key(batch).select("_un", "_uk", day.alias("_from"), later.alias("_later"))
+        .select("_un", "_uk", (F.col("_from") + F.col("_later")).alias("_day"))
+        .distinct()
+    )
     if not store.has_batch(out_name, batch_id):
-        history = _user_key(store.read(history_name)).join(touched, on=["_un", "_uk"], how="left_semi")
-        result = _user_key(compute(history.drop("_un", "_uk"))).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        store.append(out_name, result, batch_id)
+        history = store.read(history_name)
+        if horizon_days is not None:
+            reach = range(-horizon_days, horizon_days + 1)
+            history = of_days(history, {d + k for d in days_of(batch) for k in reach})
+        history = _user_key(history).join(touched.select("_un", "_uk").distinct(), on=["_un", "_uk"], how="left_semi")
+        result = _user_key(compute(history.drop("_un", "_uk"))).withColumn("_day", day)
+        result = result.join(touched, on=["_un", "_uk", "_day"], how="left_semi")
+        store.append(out_name, result.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
     append_once(store, touch_name, touched.withColumn(BATCH, F.lit(batch_id).cast("long")), batch_id)
 
 
 def _read_recomputed(store: TableStore, prefix: str) -> DataFrame:
-    """The newest recomputation of each user."""
+    """The newest recomputation of each user and day."""
     out_name, touch_name = f"{prefix}_output", f"{prefix}_touched"
     if not store.exists(out_name):
         raise FileNotFoundError(f"no output for {prefix}")
-    latest = store.read(touch_name).groupBy("_un", "_uk").agg(F.max(BATCH).alias(BATCH))
-    return store.read(out_name).join(latest, on=["_un", "_uk", BATCH], how="inner").drop("_un", "_uk", BATCH)
+    latest = store.read(touch_name).groupBy("_un", "_uk", "_day").agg(F.max(BATCH).alias(BATCH))
+    return store.read(out_name).join(latest, on=["_un", "_uk", "_day", BATCH], how="inner").drop("_un", "_uk", "_day", BATCH)
 
 
 def _run_history_job(
@@ -267,11 +284,12 @@ def _run_history_job(
     prefix: str,
     stream: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
+    horizon_days: int | None = None,
 ) -> DataFrame:
     store = TableStore.for_input(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _recompute_touched_users(store, prefix, batch, batch_id, compute)
+        _recompute_touched(store, prefix, batch, batch_id, compute, horizon_days)
 
     _finish(_start(stream, handle, checkpoint_for(spark, folder, prefix), True))
     return _read_recomputed(store, prefix)
@@ -303,14 +321,14 @@ def stream_decline_velocity_alerts_job(spark: SparkSession, folder: str) -> Data
     narrow = enriched_stream(spark, folder).select(
         "transaction_id", "user_id", "created_date", "transactions_state", "amount_usd"
     )
-    return _run_history_job(spark, folder, "stream_decline_alerts", narrow, decline_velocity_alerts)
+    return _run_history_job(spark, folder, "stream_decline_alerts", narrow, decline_velocity_alerts, horizon_days=5)
 
 
 def stream_atm_velocity_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     narrow = feed_stream(spark, folder, "transactions").select(
         "transaction_id", "user_id", "created_date", "transactions_type", "amount_usd"
     )
-    return _run_history_job(spark, folder, "stream_atm_alerts", narrow, atm_velocity_alerts)
+    return _run_history_job(spark, folder, "stream_atm_alerts", narrow, atm_velocity_alerts, horizon_days=3)
 
 
 def stream_success_after_decline_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,27 @@ def test_updates_change_the_stored_transactions(spark, part_files, job):
     kept = store.read(unmatched)
     assert kept.columns == updates.columns
     assert {r["update_id"] for r in kept.collect()} == {r["update_id"] for r in updates.collect() if r["transaction_id"] not in known}
+
+
+def test_alerts_read_only_the_days_a_batch_can_change(spark, tmp_path):
+    """Made-up withdrawals: late rows change alerts of their own days and leave others alone."""
+    import datetime as dt
+
+    from ledgerwatch.streaming.sinks import days_of, of_days
+
+    def rows(start, hours):
+        first = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+        return [(start + i, 7, "ATM", 50.0, first + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
+
+    schema = "transaction_id long, user_id long, transactions_type string, amount_usd double, created_date timestamp"
+    batches = [rows(0, range(0, 60, 10)), rows(100, range(2000, 2080, 10)), rows(200, [5, 15, 71, 100])]
+    store = TableStore(spark, str(tmp_path))
+    for n, batch in enumerate(batches):
+        streaming._recompute_touched(store, "atm", spark.createDataFrame(batch, schema), n, streaming.atm_velocity_alerts, 3)
+    expected = streaming.atm_velocity_alerts(spark.createDataFrame(sum(batches, []), schema))
+    found = streaming._read_recomputed(store, "atm")
+    assert expected.count() > 0
+    assert bag(found.select(expected.columns).collect()) == bag(expected.collect())
+    late = spark.createDataFrame(batches[2], schema)
+    # three days: hours 0 to 20 with two late rows, 50 and 71, and 100
+    assert of_days(store.read("atm_history"), days_of(late)).count() == 8
