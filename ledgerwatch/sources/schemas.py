@@ -81,6 +81,13 @@ CARD_MESSAGE_SCHEMA = _schema(
     ("device_type", T.StringType()),
 )
 
+CARD_TERMINAL_SCHEMA = _schema(
+    ("terminal_id", T.LongType()),
+    ("merchant_city", T.StringType()),
+    ("merchant_country", T.StringType()),
+    ("mcc", T.IntegerType()),
+)
+
 MCC_CODE_SCHEMA = _schema(
     ("mcc", T.IntegerType()),
     ("category", T.StringType()),

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from ledgerwatch.sources.schemas import (
     CARD_MESSAGE_SCHEMA,
+    CARD_TERMINAL_SCHEMA,
     COUNTRY_CODE_SCHEMA,
     FRAUD_REPORT_SCHEMA,
     MCC_CODE_SCHEMA,
@@ -45,6 +46,7 @@ TABLE_SCHEMAS = {
     "fraud_reports": FRAUD_REPORT_SCHEMA,
     "report_reviews": REPORT_REVIEW_SCHEMA,
     "card_messages": CARD_MESSAGE_SCHEMA,
+    "card_terminals": CARD_TERMINAL_SCHEMA,
     "mcc_codes": MCC_CODE_SCHEMA,
     "country_codes": COUNTRY_CODE_SCHEMA,
 }
@@ -89,6 +91,9 @@ class RawTables:
     def card_messages(self) -> DataFrame:
         return self.read("card_messages")
 
+    def card_terminals(self) -> DataFrame:
+        return self.read("card_terminals")
+
     def mcc_codes(self) -> DataFrame:
         return self.read("mcc_codes")
 

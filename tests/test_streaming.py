@@ -52,10 +52,14 @@ def arriving_feed(folder_odd):
         (streaming.stream_success_after_decline_job, "SUCCESS_AFTER_DECLINE_SQL"),
         (streaming.stream_atm_velocity_alerts_job, "ATM_VELOCITY_ALERTS_SQL"),
         (streaming.stream_label_join_job, "LABEL_JOIN_SQL"),
+        (streaming.stream_enrich_transactions_job, "ENRICHED_ROWS_SQL"),
+        (streaming.stream_static_rule_flags_job, "STATIC_RULE_FLAGS_SQL"),
+        (streaming.stream_hourly_state_counts_job, "HOURLY_STATE_COUNTS_SQL"),
+        (streaming.stream_decline_velocity_alerts_job, "DECLINE_VELOCITY_ALERTS_SQL"),
     ],
 )
 def test_resumed_stream_equals_batch_over_whole_feed(spark, arriving_feed, job, sql_of):
-    from ledgerwatch.plans import ingest, sequences
+    from ledgerwatch.plans import enrich, ingest, sequences
 
     live, publish = arriving_feed
     publish(0)
@@ -64,6 +68,7 @@ def test_resumed_stream_equals_batch_over_whole_feed(spark, arriving_feed, job,
     publish(2)
     result = job(spark, live)  # resumes from its checkpoint with the two new files
     sql = {
+        "ENRICHED_ROWS_SQL": enrich.ENRICHED_ROWS_SQL,
         "INGEST_TRANSACTIONS_SQL": ingest.INGEST_TRANSACTIONS_SQL,
         "SUCCESS_AFTER_DECLINE_SQL": sequences.SUCCESS_AFTER_DECLINE_SQL,
     }.get(sql_of) or getattr(streaming, sql_of)
