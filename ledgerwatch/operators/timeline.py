@@ -165,10 +165,11 @@ def user_timeline(
     by_time = Window.partitionBy(*_KEY).orderBy(_T).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # The sequence starts with the timestamp, whose whole second is _T, so leading with _T
     # keeps the data rows in sequence order and lets one sort serve both windows. Expiry
-    # records fall between them but add nothing to positions or running counts.
+    # records fall between them but add nothing to positions or running counts. Rows that tie
+    # in the sequence follow a hash of all their values, so that a repeated task orders them alike.
     by_sequence = (
         Window.partitionBy(*_KEY)
-        .orderBy(F.col(_T), *[F.col(_PAYLOAD).getField(c).asc_nulls_first() for c in order], F.col(_KIND))
+        .orderBy(F.col(_T), *[F.col(_PAYLOAD).getField(c).asc_nulls_first() for c in order], F.xxhash64(_PAYLOAD), F.col(_KIND))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     along: dict[str, Column] = {f"{c}_in": F.sum(c).over(by_sequence) for c in r_cols}
