@@ -63,10 +63,10 @@ def duplicate_transaction_ids(enriched: DataFrame) -> DataFrame:
 
 def missing_mcc_profile(enriched: DataFrame) -> DataFrame:
     """Per raw type: rows with a NULL merchant code, and their percentage of all enriched rows."""
-    total = enriched.agg(F.count("*")).scalar()
     per_type = enriched.groupBy("transactions_type").agg(
-        F.count_if(F.col("ea_merchant_mcc").isNull()).alias("null_count")
+        F.count_if(F.col("ea_merchant_mcc").isNull()).alias("null_count"), F.count("*").alias("rows")
     )
+    total = F.sum("rows").over(Window.partitionBy())  # one row per type
     return per_type.select(
         "transactions_type",
         F.col("null_count").cast("long"),

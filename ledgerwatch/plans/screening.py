@@ -6,7 +6,7 @@ job that needs all three rule sets still shuffles the enriched rows only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import decimal_sum, exact_mean, is_foreign, utc_date
@@ -214,10 +214,9 @@ def rule_coverage_counts(enriched: DataFrame) -> DataFrame:
 
 def classifier_agreement(verdicts: DataFrame) -> DataFrame:
     """Transaction ids per combination of the three verdicts, and their share of all ids."""
-    total = verdicts.agg(F.count("*")).scalar()
-    return verdicts.groupBy("is_fraud_static", "is_fraud_velocity", "is_fraud_adaptive").agg(
-        F.count("*").alias("transactions")
-    ).withColumn("share", F.col("transactions") / total)
+    combinations = verdicts.groupBy("is_fraud_static", "is_fraud_velocity", "is_fraud_adaptive").agg(F.count("*").alias("transactions"))
+    total = F.sum("transactions").over(Window.partitionBy())  # at most eight rows
+    return combinations.withColumn("share", F.col("transactions") / total)
 
 
 def daily_fraud_kpis(enriched: DataFrame) -> DataFrame:
