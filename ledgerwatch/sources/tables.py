@@ -112,11 +112,19 @@ _COMMIT_SCHEMA = T.StructType(
 
 
 def store_base(spark: SparkSession) -> str:
-    """Root folder for stored tables: the configured store root, else the warehouse."""
+    """Root folder for stored tables: the configured store root, else the warehouse.
+
+    Unless it is set, Spark's warehouse is a folder of the driver's machine, which only a
+    local session may use.
+    """
     configured = spark.conf.get(STORE_ROOT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerwatch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {STORE_ROOT_CONF} to a folder that all executors share")
+    return warehouse + "/ledgerwatch"
 
 
 def checkpoint_base(spark: SparkSession) -> str:

@@ -1,11 +1,12 @@
 """Jobs that change stored tables, over feeds that Spark wrote as folders of part files."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from ledgerwatch.plans import ingest, jobs
-from ledgerwatch.sources.tables import TableStore
+from ledgerwatch.sources.tables import TableStore, store_base
 from ledgerwatch.streaming import jobs as streaming
 from ledgerwatch.streaming import refresh
 from tests.compare import bag
@@ -70,3 +71,15 @@ def test_alerts_read_only_the_days_a_batch_can_change(spark, tmp_path):
     late = spark.createDataFrame(batches[2], schema)
     # three days: hours 0 to 20 with two late rows, 50 and 71, and 100
     assert of_days(store.read("atm_history"), days_of(late)).count() == 8
+
+
+def test_a_cluster_needs_a_shared_store_root():
+    def session(master, **conf):
+        settings = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse", **conf}
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)), sparkContext=SimpleNamespace(master=master))
+
+    assert store_base(session("local[4]")) == "file:/home/someone/spark-warehouse/ledgerwatch"
+    assert store_base(session("yarn", **{"spark.sql.warehouse.dir": "s3://lake/tables"})) == "s3://lake/tables/ledgerwatch"
+    assert store_base(session("yarn", **{"spark.ledgerwatch.store.root": "s3://lake/screening/"})) == "s3://lake/screening"
+    with pytest.raises(ValueError, match="share"):
+        store_base(session("yarn"))
