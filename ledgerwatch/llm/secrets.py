@@ -33,21 +33,19 @@ _FEATURES = ("length", "class_changes", "common_pairs", "dictionary", "distinct"
 
 
 def find_candidates(documents: DataFrame, path: str = "source", context: int = 40) -> DataFrame:
-    """Distinct candidate strings of each text: ``doc_id``, ``path``, ``before`` and ``candidate``.
+    """Distinct candidate strings of each text: ``row``, ``doc_id``, ``path``, ``candidate`` and ``before``.
 
-    ``before`` is what stands in front of the candidate where it first occurs. A NULL or
-    empty text has no candidates.
+    ``before`` lists what stands in front of each occurrence of the candidate, and ``row``
+    numbers the documents. A NULL or empty text has no candidates.
     """
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-
-    def finding(c: Column) -> Column:
-        at = F.position(c, F.col("text"))
-        return F.struct(F.substr(F.col("text"), F.greatest(at - context, F.lit(1)), F.least(at - 1, F.lit(context))).alias("before"), c.alias("candidate"))
-
+    between = F.transform(F.split("text", CANDIDATE), lambda t: F.right(t, F.lit(context)))
+    unbroken = F.arrays_zip(between.alias("before"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("candidate"))
     return (
-        documents.filter(F.col("text").rlike(CANDIDATE))
-        .select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.explode(F.transform(found, finding)).alias("f"))
-        .select("doc_id", "path", "f.*")
+        documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), "text")
+        .select("row", "doc_id", "path", F.inline(unbroken))
+        .filter("candidate is not null")  # what follows the last one
+        .groupBy("row", "doc_id", "path", "candidate")
+        .agg(F.collect_set("before").alias("before"))
     )
 
 
@@ -122,13 +120,20 @@ def score_findings(findings: DataFrame, forest: RandomForestClassificationModel)
     return judged.select(*[c for c in findings.columns if c not in added], vector_to_array("probability")[1].alias("probability"))
 
 
+def score_candidates(candidates: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """``row``, ``doc_id`` and ``candidate`` with the highest ``probability`` of all occurrences in the text."""
+    scored = score_findings(candidates.withColumn("before", F.explode("before")), forest)
+    return scored.groupBy("row", "doc_id", "path", "candidate").agg(F.max("probability").alias("probability")).drop("path")
+
+
 def secret_findings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate string of all documents with the forest's verdict.
 
-    The string itself is not returned, only its digest and its first four characters.
+    A string counts once per text, as its most suspicious occurrence does. The string itself
+    is not returned, only its digest and its first four characters.
     """
     forest = train_secret_forest(starter_findings(spark))
-    return score_findings(find_candidates(read_table(spark, folder, "documents")), forest).select(
+    return score_candidates(find_candidates(read_table(spark, folder, "documents")), forest).select(
         "doc_id",
         F.sha2("candidate", 256).alias("candidate_sha256"),
         F.substring("candidate", 1, 4).alias("starts_with"),
@@ -145,7 +150,7 @@ def redact_secrets(documents: DataFrame, forest: RandomForestClassificationModel
     """
     key = F.xxhash64("text")
     secrets = (
-        score_findings(find_candidates(documents.withColumn("doc_id", key)), forest)
+        score_candidates(find_candidates(documents.withColumn("doc_id", key)), forest)
         .filter("probability >= 0.5")
         .groupBy(F.col("doc_id").alias("_text"))
         .agg(F.sort_array(F.collect_set(F.struct(F.char_length("candidate").alias("n"), "candidate")), asc=False).alias("_found"))

@@ -45,3 +45,11 @@ def test_candidates_once_per_text(spark):
     rows = find_candidates(docs).collect()
     assert sorted(r["candidate"] for r in rows) == sorted([KEY, "x" + TOKEN])
     assert find_candidates(docs.limit(0)).count() == 0
+
+
+def test_judges_every_occurrence(spark, forest):
+    # made-up texts: the same string as a checksum first and as a credential later
+    docs = odd.documents(spark, [f"commit {TOKEN}\nthen token = \"{TOKEN}\"", f"commit {TOKEN}, revision {TOKEN}"])
+    got = {r["doc_id"]: r["text"] for r in redact_secrets(docs, forest).collect()}
+    assert got[0] == f"commit {MASK}\nthen token = \"{MASK}\""
+    assert TOKEN in got[1] and MASK not in got[1]
