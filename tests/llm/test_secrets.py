@@ -53,3 +53,24 @@ def test_judges_every_occurrence(spark, forest):
     got = {r["doc_id"]: r["text"] for r in redact_secrets(docs, forest).collect()}
     assert got[0] == f"commit {MASK}\nthen token = \"{MASK}\""
     assert TOKEN in got[1] and MASK not in got[1]
+
+
+def test_masks_short_and_broken_values_after_credential_words(spark, forest):
+    # made-up credentials
+    texts = {
+        "login with password=Summer2024! today": f"login with password={MASK} today",
+        'token: "kqXwPzRtvBnmLsGh", next': f'token: "{MASK}", next',
+        "pwd = x7$Kp!q#9w\nSummers": f"pwd = {MASK}\nSummers",
+        '{"password": "tr0ub4dor&3,x", "user": "ann"}': f'{{"password": "{MASK}", "user": "ann"}}',
+        "The key points are simple. Each token is used once, and the password is required.": None,
+        "password = getPassword(), token=${TOKEN}, the secret of good bread": None,
+    }
+    got = {r["doc_id"]: r["text"] for r in redact_secrets(odd.documents(spark, list(texts)), forest).collect()}
+    for i, (text, masked) in enumerate(texts.items()):
+        assert got[i] == (masked or text)
+
+
+def test_proposes_whatever_follows_a_credential_word(spark):
+    # made-up credentials
+    docs = odd.documents(spark, ["the secret key is ab. pwd:c token='d e!' password=\"\" api_key=f&user=g <token>h</token>"])
+    assert {r["candidate"] for r in find_candidates(docs).collect()} == {"ab", "c", "d e!", "f", "h"}
