@@ -1,7 +1,11 @@
 """Fingerprints of whole texts that stay alike when a text is edited, in column expressions only.
 
-Order MinHash: the word pairs of a text are numbered by occurrence, and each component of
-the fingerprint takes the pairs with the smallest hashes, puts them in the order in which
+A text is cut into pieces: its first characters one by one, then its words, of which a long
+one is cut into characters from its 13th on. So short texts and texts without white space
+have many pieces too, and an edit changes only the pieces next to it.
+
+Order MinHash: pairs of pieces (runs of characters, where these are single) are numbered by
+occurrence, and each component of the fingerprint takes the pairs with the smallest hashes, puts them in the order in which
 they stand in the text and hashes that tuple. Two fingerprints therefore agree in more
 components the more content the texts share in the same order.
 """
@@ -18,16 +22,32 @@ COMPONENTS, TUPLE = 32, 2
 _BINS = COMPONENTS * TUPLE
 #: A pair's place in its text takes the low bits of its packed hash.
 _PLACE_BITS = 22
+#: Characters at the start of a text that are pieces of their own, and single characters hashed together.
+_HEAD, _RUN = 32, 5
+#: Between two characters, but not within one that takes two UTF-16 units.
+_NEXT = r"(?=[^\s\uDC00-\uDFFF])"
+
+
+def _pieces(text: Column) -> Column:
+    head = F.split(F.substr(text, F.lit(1), F.lit(_HEAD)), r"(?=[^\uDC00-\uDFFF])")
+    rest = F.split(F.substr(text, F.lit(_HEAD + 1)), rf"\s+|(?<=\S{{12}}){_NEXT}")
+    return F.when(F.char_length(text) > _HEAD, F.concat(head, rest)).otherwise(head)
 
 
 def _pairs(words: str, number: int) -> Column:
-    """The (word, next word) hashes of a text with their places; the last word stands alone."""
+    """The hashes of each piece with the next one, or next few characters, and their places."""
     squeeze = F.greatest(F.size(words) / F.lit(float(1 << _PLACE_BITS)), F.lit(1.0))
+    after = lambda i, n: F.get(F.col(words), i + n)
+
+    def pair(w: Column, i: Column) -> Column:
+        single = (F.char_length(w) == 1) & (F.char_length(after(i, 1)) == 1)
+        return F.when(single, F.xxhash64(w, *[after(i, n) for n in range(1, _RUN)])).otherwise(F.xxhash64(w, after(i, 1)))
+
     return F.transform(
         words,
         lambda w, i: F.struct(
             F.lit(number).alias("text"),
-            F.xxhash64(w, F.get(F.col(words), i + 1)).alias("pair"),
+            pair(w, i).alias("pair"),
             (i / squeeze).cast("int").alias("place"),
         ),
     )
@@ -38,10 +58,10 @@ def order_minhash(df: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> D
 
     There is one row for each distinct value of ``keys``, which should identify the texts;
     repeated rows count once and NULL keys are a value like any other. A NULL text counts
-    as empty, which is a text of one empty word. Components that a short text cannot fill
+    as empty, which is a text of one empty piece. Components that a short text cannot fill
     are NULL. All texts of a row are processed by the task that has its keys.
     """
-    words = df.select(*keys, *[F.split(F.coalesce(t, F.lit("")), r"\s+").alias(f"_{n}") for n, t in enumerate(texts)])
+    words = df.select(*keys, *[_pieces(F.coalesce(t, F.lit(""))).alias(f"_{n}") for n, t in enumerate(texts)])
     pairs = F.flatten(F.array(*[_pairs(f"_{n}", n) for n in range(len(texts))]))
     # adding the number of earlier equal pairs makes each occurrence a thing of its own
     occurrence = F.dense_rank().over(Window.partitionBy(*keys, "text", "pair").orderBy("place"))

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.fingerprints import COMPONENTS, as_text, likeness, order_minhash
@@ -37,3 +39,14 @@ def test_odd_texts_and_repeated_rows(spark):
     assert all(len(s) == 8 * COMPONENTS for s in found.values())
     assert rows.filter(likeness("text", "text") == 1).count() == 9
     assert order_minhash(docs.limit(0), ["doc_id"], ["text"]).count() == 0
+
+
+def test_short_and_unspaced_texts_stay_alike_when_edited(spark):
+    draw = random.Random(3)
+    unspaced, other = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(900)) for _ in range(2))
+    encoded = "".join(draw.choice("0123456789abcdef") for _ in range(900))
+    texts = [unspaced, unspaced[:450] + "x" + unspaced[451:], other, encoded, encoded[:450] + "xyz" + encoded[450:], "extraordinary weather", "extraordinary feather", "something else"]
+    p = prints(spark, texts)
+    assert alike(p[0], p[1]) > 0.85 and alike(p[3], p[4]) > 0.85
+    assert alike(p[5], p[6]) > 0.3
+    assert alike(p[0], p[2]) == 0 and alike(p[0], p[3]) == 0 and alike(p[5], p[7]) < 0.15
