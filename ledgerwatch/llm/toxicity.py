@@ -29,6 +29,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _WINDOW, _STRIDE = 32, 16
 _HIDDEN = 8
 _GRAM = 5
+#: Longer runs of letters are read as overlapping pieces of this length, each half new.
+_LONGEST = 60
 #: Word inputs: is it a word, its own weight, the highest and the lowest weight of its n-grams.
 _INPUTS = 4
 #: Windows scored at once, and words remembered by a task before it starts afresh.
@@ -36,12 +38,17 @@ _BATCH, _REMEMBERED = 4096, 200_000
 
 
 def words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """Runs of letters in lower case. A long run, as in scripts without spaces, gives several pieces."""
+    found = _WORD.findall((text or "").lower())
+    if max(map(len, found), default=0) <= _LONGEST:
+        return found
+    half = _LONGEST // 2
+    return [run[i : i + _LONGEST] for run in found for i in range(0, max(1, len(run) - half), half)]
 
 
 def grams(word: str) -> list[str]:
     """Character n-grams of a word with marked ends; a short word is one n-gram."""
-    marked = f"<{word[:60]}>"
+    marked = f"<{word}>"
     return [marked[i : i + _GRAM] for i in range(max(1, len(marked) - _GRAM + 1))]
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from ledgerwatch.llm.labelled import Fold, training_sample
-from ledgerwatch.llm.toxicity import Network, fit_toxicity, score_toxicity, without_toxic
+from ledgerwatch.llm.toxicity import Network, fit_toxicity, score_toxicity, without_toxic, words
 from tests.llm import odd
 
 
@@ -51,6 +51,14 @@ def test_finds_insults_with_unseen_endings(spark):
     assert scored.filter("toxicity between 0 and 1").count() == docs.count()
 
 
+def test_reads_runs_of_letters_to_their_end():
+    model = fit_toxicity(made_up_texts(1))
+    run = "lateri" * 40  # made-up words without spaces
+    clean, toxic = model.score([run + "lateri" * 2 + run, run + "grumpfsula" + run])
+    assert toxic >= 0.5 > clean
+    assert words("a" * 60 + " b") == ["a" * 60, "b"] and words("ab" * 31)[-1].endswith("ab")
+
+
 def test_one_label_only_gives_its_share():
     assert fit_toxicity([]).score(["a"])[0] < 0.5
     assert fit_toxicity([("a", 0)] * 9).score(["b", None])[0] < 0.1
