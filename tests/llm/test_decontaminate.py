@@ -67,7 +67,7 @@ def test_shuffled_words_match_in_proximity_only(spark):
     docs = odd.documents(spark, ["ten nine eight seven six five four three two one"])
     items = spark.createDataFrame([(7, "one two three four five six seven eight nine ten")], "item_id long, text string")
     rows = contamination(docs, items).filter("doc_id = 0").collect()
-    assert {(r["n_hit"], tuple(r["item_ids"]), tuple(r["near_item_ids"])) for r in rows} in ({(0, (), ("7",))}, {(0, (), ())})
+    assert {(r["n_hit"], tuple(r["item_ids"]), tuple(r["near_item_ids"])) for r in rows} == {(0, (), ("7",))}
 
 
 @pytest.mark.parametrize("texts", [[], ["clean words only", "one two three four five six seven eight nine ten"]])
