@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,18 +20,20 @@ class Fold:
         return checksum % self.parts == self.held_out
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, label: str, fold: Fold, rows: int, chars: int = 40_000) -> list[tuple[str, int]]:
-    """At most ``rows`` labelled texts outside the held-out fold, for fitting on the driver.
+def training_sample(documents: DataFrame, labels: DataFrame, label: str, fold: Fold, rows: int, chars: int) -> list[tuple]:
+    """Whole labelled texts outside the held-out fold, with their labels, for fitting on the driver.
 
-    The rows are chosen by a hash of their id. Texts longer than ``chars`` give an excerpt
-    of that length from a hashed place. Rows without id, text or label are left out.
+    There are at most ``rows`` of them with at most ``chars`` characters in all, chosen by a hash of
+    their id. A text that would take more than a tenth of these characters is passed over, so that
+    no single one displaces the others. Rows without id, text or label are left out.
     """
     learn = ~fold.test() & F.col("doc_id").isNotNull() & F.col(label).isNotNull()
-    chosen = labels.filter(learn).select("doc_id", F.col(label).cast("int").alias("_label")).orderBy(F.xxhash64("doc_id"), "_label").limit(rows)
-    spare = F.greatest(F.char_length("text") - chars, F.lit(0)) + 1
-    excerpt = F.substr(F.col("text"), (F.pmod(F.xxhash64("doc_id"), spare) + 1).cast("int"), F.lit(chars))
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "_label", excerpt.alias("text"))
-    found = sample.filter("text is not null").limit(rows).collect()
+    turn = F.xxhash64("doc_id").alias("_turn")
+    chosen = labels.filter(learn).select("doc_id", turn, F.col(label).alias("_label")).orderBy("_turn", "_label").limit(rows)
+    size = F.char_length("text")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(size <= chars // 10)
+    so_far = F.sum(size).over(Window.orderBy("_turn", "_label", "text"))  # over the chosen rows only
+    found = sample.withColumn("_chars", so_far).filter(F.col("_chars") <= chars).limit(rows).collect()
     return [(r["text"], r["_label"]) for r in sorted(found, key=lambda r: (r["doc_id"], r["_label"], r["text"]))]
 
 

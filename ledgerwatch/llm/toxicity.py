@@ -306,13 +306,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
 def document_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model = fit_toxicity(training_sample(documents, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=20_000))
+    model = fit_toxicity(training_sample(documents, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=12_000_000))
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", TOXICITY_FOLD.test().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def without_toxic(documents: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those scored as toxic by a model fitted on ``labelled`` texts."""
-    model = fit_toxicity(training_sample(labelled, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=20_000))
+    model = fit_toxicity(training_sample(labelled, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=12_000_000))
     scored = score_toxicity(documents, model, "_toxicity")
     return scored.filter("_toxicity < 0.5").drop("_toxicity")
