@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import read_table
+from ledgerwatch.llm.common import read_table, small_side
+from ledgerwatch.sources.scratch import store
 
 #: Unbroken strings of at least 16 characters with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+={0,2}"
@@ -150,9 +151,13 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
 
 
 def train_secret_forest(findings: DataFrame, trees: int = 24, depth: int = 8, seed: int = 11) -> RandomForestClassificationModel:
-    """Forest fitted on labelled findings: path, before, candidate and a ``label`` of 0 or 1."""
+    """Forest fitted on labelled findings: path, before, candidate and a ``label`` of 0 or 1.
+
+    The findings and their features are stored first, because fitting passes over them many times.
+    """
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
-    return forest.fit(_with_features(findings.filter("label is not null")))
+    findings = store(findings.filter("label is not null").select("path", "before", "candidate", "label"), "findings")
+    return forest.fit(store(_with_features(findings).select("_features", "label"), "finding-features"))
 
 
 def score_findings(findings: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
@@ -188,7 +193,8 @@ def secret_findings_job(spark: SparkSession, folder: str) -> DataFrame:
 def redact_secrets(documents: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
     """``documents`` with every credential in ``text`` replaced by a mask and ``n_chars`` counted anew.
 
-    All rows and columns stay. Texts without credentials are unchanged.
+    All rows and columns stay, repeated rows and those without an id too. NULL texts and texts
+    without credentials are unchanged, and an empty table stays empty.
     """
     key = F.xxhash64("text")
     secrets = (
@@ -197,6 +203,7 @@ def redact_secrets(documents: DataFrame, forest: RandomForestClassificationModel
         .groupBy(F.col("doc_id").alias("_text"))
         .agg(F.sort_array(F.collect_set(F.struct(F.char_length("candidate").alias("n"), "candidate")), asc=False).alias("_found"))
     )
+    secrets = store(secrets, "secrets")
 
     def pattern(s: Column) -> Column:
         """The string itself; a short one only where it is not part of a longer word."""
@@ -205,7 +212,7 @@ def redact_secrets(documents: DataFrame, forest: RandomForestClassificationModel
 
     clean = F.regexp_replace("text", F.array_join(F.transform("_found", pattern), "|"), F.lit(MASK))
     changed = {"text": F.when(F.col("_found").isNull(), F.col("text")).otherwise(clean)}
-    out = documents.withColumn("_text", key).join(secrets, "_text", "left").withColumns(changed)
+    out = documents.withColumn("_text", key).join(small_side(secrets, secrets.count()), "_text", "left").withColumns(changed)
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
     return out.select(*documents.columns)

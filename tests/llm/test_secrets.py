@@ -1,7 +1,10 @@
+import os
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.secrets import MASK, find_candidates, redact_secrets, score_findings, starter_findings, train_secret_forest
+from ledgerwatch.llm.secrets import MASK, find_candidates, redact_secrets, score_candidates, score_findings, starter_findings, train_secret_forest
 from tests.llm import odd
 
 # made-up credentials: none of these strings was ever in use
@@ -74,3 +77,15 @@ def test_proposes_whatever_follows_a_credential_word(spark):
     # made-up credentials
     docs = odd.documents(spark, ["the secret key is ab. pwd:c token='d e!' password=\"\" api_key=f&user=g <token>h</token>"])
     assert {r["candidate"] for r in find_candidates(docs).collect()} == {"ab", "c", "d e!", "f", "h"}
+
+
+def test_finds_the_credentials_of_documents(spark, forest, folder_sf001):
+    """Hexadecimal values assigned to a credential word in the documents; few other words are taken for secrets."""
+    docs = spark.read.parquet(os.path.join(folder_sf001, "documents.parquet"))
+    assigned = re.compile(r"""\b(?:token|password|secret|api_key)\s*=\s*["']([0-9a-f]{32,64})["']""")
+    want = {(r["doc_id"], value) for r in docs.collect() for value in assigned.findall(r["text"] or "")}
+    scored = score_candidates(find_candidates(docs), forest).collect()
+    found = {(r["doc_id"], r["candidate"]) for r in scored if r["probability"] >= 0.5}
+    assert len(want) >= 10 and len(want & found) >= 0.9 * len(want)
+    plain = [c for _, c in found if c.isalpha() and c.islower()]
+    assert len(plain) <= 0.1 * len(found)
