@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -20,12 +26,13 @@ class Fold:
         return checksum % self.parts == self.held_out
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, label: str, fold: Fold, rows: int, chars: int) -> list[tuple]:
-    """Whole labelled texts outside the held-out fold, with their labels, for fitting on the driver.
+def fit_on_sample(fit: Callable[[list[tuple]], T], documents: DataFrame, labels: DataFrame, label: str, fold: Fold, rows: int, chars: int) -> T:
+    """The model that ``fit`` makes of a bounded sample of (text, label) pairs outside the held-out fold.
 
-    There are at most ``rows`` of them with at most ``chars`` characters in all, chosen by a hash of
-    their id. A text that would take more than a tenth of these characters is passed over, so that
-    no single one displaces the others. Rows without id, text or label are left out.
+    The sample has at most ``rows`` whole texts with at most ``chars`` characters in all, chosen by a
+    hash of their id. A text that would take more than a tenth of these characters is passed over, so
+    that no single one displaces the others. Rows without id, text or label are left out. Fitting is
+    one task of its own, repeated if its executor is lost; the driver receives only the model.
     """
     learn = ~fold.test() & F.col("doc_id").isNotNull() & F.col(label).isNotNull()
     turn = F.xxhash64("doc_id").alias("_turn")
@@ -33,8 +40,13 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, fold: F
     size = F.char_length("text")
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(size <= chars // 10)
     so_far = F.sum(size).over(Window.orderBy("_turn", "_label", "text"))  # over the chosen rows only
-    found = sample.withColumn("_chars", so_far).filter(F.col("_chars") <= chars).limit(rows).collect()
-    return [(r["text"], r["_label"]) for r in sorted(found, key=lambda r: (r["doc_id"], r["_label"], r["text"]))]
+    bounded = sample.withColumn("_chars", so_far).filter(F.col("_chars") <= chars).limit(rows).select("text", "_label")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns))]
+        yield pa.record_batch([pa.array([pickle.dumps(fit(pairs))], pa.binary())], ["model"])
+
+    return pickle.loads(bounded.repartition(1).sortWithinPartitions("text", "_label").mapInArrow(run, "model binary").collect()[0][0])
 
 
 def fit_logistic(x: list[float], y: list[int], steps: int = 50) -> tuple[float, float]:

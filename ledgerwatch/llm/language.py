@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.common import read_table
-from ledgerwatch.llm.labelled import Fold, training_sample
+from ledgerwatch.llm.labelled import Fold, fit_on_sample
 
 LANGUAGE_FOLD = Fold(parts=4, held_out=2)
 UNKNOWN = "und"
@@ -139,5 +139,5 @@ def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the known languages outside the held-out fold."""
     documents = read_table(spark, folder, "documents")
     known = documents.select("doc_id", "lang")
-    model = fit_languages(training_sample(documents.select("doc_id", "text"), known, "lang", LANGUAGE_FOLD, rows=2000, chars=12_000_000))
+    model = fit_on_sample(fit_languages, documents, known, "lang", LANGUAGE_FOLD, rows=2000, chars=12_000_000)
     return predict_languages(documents.select("doc_id", "text"), model).select("doc_id", LANGUAGE_FOLD.test().alias("held_out"), "lang_pred", "score")

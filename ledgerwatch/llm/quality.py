@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.common import read_table
-from ledgerwatch.llm.labelled import Fold, fit_logistic, training_sample
+from ledgerwatch.llm.labelled import Fold, fit_logistic, fit_on_sample
 
 #: Texts are compressed in blocks of this many bytes, so that the dictionary, and not the
 #: text's own earlier parts, decides the size throughout a long text.
@@ -97,6 +97,6 @@ def score_quality(documents: DataFrame, model: QualityModel, column: str = "scor
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out fold."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model = fit_quality(training_sample(documents, labels, "quality", QUALITY_FOLD, rows=4000, chars=16_000_000))
+    model = fit_on_sample(fit_quality, documents, labels, "quality", QUALITY_FOLD, rows=4000, chars=16_000_000)
     scored = score_quality(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", QUALITY_FOLD.test().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

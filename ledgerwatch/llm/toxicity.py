@@ -3,12 +3,13 @@
 Each word is described by its own association with toxic text and by that of its character
 n-grams, which also covers words never seen before. A bidirectional gated recurrent network
 reads a window of words, attention pools its states, and the most toxic of all overlapping
-windows decides a text's score. The network is trained in numpy, on the driver, from a
-bounded labelled sample.
+windows decides a text's score. The network is trained in numpy, by one task, from a bounded
+labelled sample.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.common import read_table
-from ledgerwatch.llm.labelled import Fold, fit_logistic, training_sample
+from ledgerwatch.llm.labelled import Fold, fit_logistic, fit_on_sample
 
 TOXICITY_FOLD = Fold(parts=5, held_out=0)
 
@@ -306,13 +307,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
 def document_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model = fit_toxicity(training_sample(documents, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=12_000_000))
+    model = fit_on_sample(fit_toxicity, documents, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=12_000_000)
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select("doc_id", TOXICITY_FOLD.test().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def without_toxic(documents: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those scored as toxic by a model fitted on ``labelled`` texts."""
-    model = fit_toxicity(training_sample(labelled, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=12_000_000))
-    scored = score_toxicity(documents, model, "_toxicity")
-    return scored.filter("_toxicity < 0.5").drop("_toxicity")
+    """``documents`` without those scored as toxic by a model fitted on ``labelled`` texts.
+
+    All columns stay. NULL and empty texts are scored like any other, as a text without words.
+    Repeated rows are kept or dropped together, and an empty table stays empty.
+    """
+    model = fit_on_sample(fit_toxicity, labelled, labels, "toxic", TOXICITY_FOLD, rows=3000, chars=12_000_000)
+    score = next(name for name in map("_toxicity{}".format, itertools.count()) if name not in documents.columns)
+    return score_toxicity(documents, model, score).filter(F.col(score) < 0.5).drop(score)

@@ -1,9 +1,10 @@
+import os
 import random
 
 import numpy as np
 
-from ledgerwatch.llm.labelled import Fold, training_sample
-from ledgerwatch.llm.toxicity import Network, fit_toxicity, score_toxicity, without_toxic, words
+from ledgerwatch.llm.labelled import Fold, fit_on_sample
+from ledgerwatch.llm.toxicity import Network, document_toxicity_job, fit_toxicity, score_toxicity, without_toxic, words
 from tests.llm import odd
 
 
@@ -66,7 +67,7 @@ def test_one_label_only_gives_its_share():
 
 def test_held_out_rows_are_not_learned_from(spark):
     docs, labels, fold = odd.sample(spark, "documents"), odd.sample(spark, "labels"), Fold(5, 0)
-    texts = {t for t, _ in training_sample(docs, labels, "toxic", fold, rows=10_000, chars=200_000)}
+    texts = {t for t, _ in fit_on_sample(list, docs, labels, "toxic", fold, rows=10_000, chars=10_000_000)}
     held_out = labels.filter(fold.test()).join(docs, "doc_id").collect()
     own = labels.filter(~fold.test()).join(docs, "doc_id").collect()
     assert held_out and texts == {r["text"] for r in own}
@@ -80,3 +81,24 @@ def test_filter_drops_toxic_rows_only(spark):
     left = without_toxic(docs, labelled, labels)
     assert left.columns == docs.columns
     assert sorted(str(r["doc_id"]) for r in left.collect()) == ["1", "2", "2", "None"]
+
+
+def test_learns_from_whole_texts(spark):
+    """Made-up texts whose only toxic word stands behind tens of thousands of characters."""
+    sample = [("lateri nosu " * 4000 + t, y) for t, y in made_up_texts(4, 60)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(sample)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(sample)], "doc_id long, toxic int")
+    clean, toxic = fit_on_sample(fit_toxicity, docs, labels, "toxic", Fold(5, 0), rows=100, chars=10_000_000).score(["rino late", "rino grumpfla"])
+    assert toxic >= 0.5 > clean
+    assert len(fit_on_sample(list, docs, labels, "toxic", Fold(5, 0), rows=100, chars=600_000)) == 12
+
+
+def test_held_out_documents(spark, folder_sf001):
+    found = document_toxicity_job(spark, folder_sf001)
+    assert found.columns == ["doc_id", "held_out", "score", "predicted"]
+    labels = spark.read.parquet(os.path.join(folder_sf001, "labels.parquet"))
+    rows = found.filter("held_out").join(labels, "doc_id").collect()
+    clean = [r["predicted"] for r in rows if r["toxic"] == 0]
+    toxic = [r["predicted"] for r in rows if r["toxic"] == 1]
+    assert len(clean) > 50 and sum(clean) <= 0.03 * len(clean)
+    assert sum(toxic) > 0.5 * len(toxic)  # some labelled texts show no sign of it
