@@ -15,6 +15,7 @@ from ledgerwatch.plans import analysis, enrich, ingest, models, screening, seque
 from ledgerwatch.sources.tables import RawTables, TableStore
 
 ENRICHED_TABLE = "enriched"
+HISTORY_TABLE = "enriched_histories"
 FRAUD_DETECTION_TABLE = "fraud_detection"
 SUSPICIOUS_TABLE = "suspicious_detection"
 CROSS_BORDER_TABLE = "cross_border_counts"
@@ -33,6 +34,31 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich_transactions(raw.transactions(), raw.users())
 
 
+def _histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows for jobs that read a user's history, which pass over them more than once.
+
+    Transactions are joined to their users once and stored; later jobs read the stored rows. They
+    are stored anew when a raw file has changed since.
+    """
+    store, raw = TableStore.for_input(spark, folder), _raw(spark, folder)
+    written = store.written_at(HISTORY_TABLE)
+    if written is None or written <= max(raw.changed_at("bank_transactions"), raw.changed_at("bank_users")):
+        return store.replace(HISTORY_TABLE, _enriched(spark, folder))
+    return store.read(HISTORY_TABLE)
+
+
+def _reviewed_users(spark: SparkSession, folder: str, rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """All ``rows`` of users who have a reviewed transaction, which is all that its features depend on."""
+    reviewed = _raw(spark, folder).transactions().join(labels.select("transaction_id"), "transaction_id", "left_semi")
+    users = reviewed.select(F.col("user_id").alias("_user")).distinct()
+    return rows.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
+
+
+def reviewed_histories(spark: SparkSession, folder: str, labels: DataFrame) -> DataFrame:
+    """Enriched rows of all users who have a reviewed transaction."""
+    return _reviewed_users(spark, folder, _histories(spark, folder), labels)
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_transactions(_raw(spark, folder).transactions())[0]
 
@@ -191,7 +217,7 @@ def decline_streak_runs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_row_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.rolling_row_count(_enriched(spark, folder))
+    return sequences.rolling_row_count(_histories(spark, folder))
 
 
 def frequency_features_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +225,7 @@ def frequency_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.location_features(_enriched(spark, folder))
+    return sequences.location_features(_histories(spark, folder))
 
 
 # --- screening -----------------------------------------------------------------------
@@ -208,17 +234,17 @@ def location_features_job(spark: SparkSession, folder: str) -> DataFrame:
 def classify_static_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored fraud_detection table with the static classification."""
     store = TableStore.for_input(spark, folder)
-    return store.replace(FRAUD_DETECTION_TABLE, screening.classify_static(_enriched(spark, folder)))
+    return store.replace(FRAUD_DETECTION_TABLE, screening.classify_static(_histories(spark, folder)))
 
 
 def classify_velocity_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.classify_velocity(_enriched(spark, folder))
+    return screening.classify_velocity(_histories(spark, folder))
 
 
 def classify_adaptive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored suspicious_detection table with the adaptive classification."""
     store = TableStore.for_input(spark, folder)
-    return store.replace(SUSPICIOUS_TABLE, screening.classify_adaptive(_enriched(spark, folder)))
+    return store.replace(SUSPICIOUS_TABLE, screening.classify_adaptive(_histories(spark, folder)))
 
 
 def cross_border_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,63 +256,62 @@ def cross_border_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def static_rule_hits_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.rule_hits(_enriched(spark, folder), "static")
+    return screening.rule_hits(_histories(spark, folder), "static")
 
 
 def velocity_rule_hits_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.rule_hits(_enriched(spark, folder), "velocity")
+    return screening.rule_hits(_histories(spark, folder), "velocity")
 
 
 def adaptive_rule_hits_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.rule_hits(_enriched(spark, folder), "adaptive")
+    return screening.rule_hits(_histories(spark, folder), "adaptive")
 
 
 def trailing_activity_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.trailing_activity_features(_enriched(spark, folder))
+    return screening.trailing_activity_features(_histories(spark, folder))
 
 
 def user_baselines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.user_baselines(_enriched(spark, folder))
+    return screening.user_baselines(_histories(spark, folder))
 
 
 def user_velocity_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.user_velocity_percentiles(_enriched(spark, folder))
+    return screening.user_velocity_percentiles(_histories(spark, folder))
 
 
 def transaction_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.transaction_verdicts(_enriched(spark, folder))
+    return screening.transaction_verdicts(_histories(spark, folder))
 
 
 def rule_coverage_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.rule_coverage_counts(_enriched(spark, folder))
+    return screening.rule_coverage_counts(_histories(spark, folder))
 
 
 def classifier_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.classifier_agreement(screening.transaction_verdicts(_enriched(spark, folder)))
+    return screening.classifier_agreement(screening.transaction_verdicts(_histories(spark, folder)))
 
 
 def daily_fraud_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.daily_fraud_kpis(_enriched(spark, folder))
+    return screening.daily_fraud_kpis(_histories(spark, folder))
 
 
 def user_risk_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    tx, users = raw.transactions(), raw.users()
-    return screening.user_risk_summary(tx, users, enrich.enrich_transactions(tx, users))
+    return screening.user_risk_summary(raw.transactions(), raw.users(), _histories(spark, folder))
 
 
 def merchant_country_risk_job(spark: SparkSession, folder: str) -> DataFrame:
-    return screening.merchant_country_risk(screening.classify_adaptive(_enriched(spark, folder)))
+    return screening.merchant_country_risk(screening.classify_adaptive(_histories(spark, folder)))
 
 
 def rule_performance_vs_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     labels = ingest.resolved_fraud_labels(_raw(spark, folder).fraud_reports())
-    return screening.rule_performance_vs_labels(screening.transaction_verdicts(_enriched(spark, folder)), labels)
+    return screening.rule_performance_vs_labels(screening.transaction_verdicts(reviewed_histories(spark, folder, labels)), labels)
 
 
 def rule_threshold_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     labels = ingest.resolved_fraud_labels(_raw(spark, folder).fraud_reports())
-    return screening.rule_threshold_sweep(_enriched(spark, folder), labels)
+    return screening.rule_threshold_sweep(reviewed_histories(spark, folder, labels), labels)
 
 
 def screening_batch_run_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +383,8 @@ def local_outlier_factor_job(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_model_training_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     labels = ingest.resolved_fraud_labels(raw.fraud_reports())
-    return models.train_fraud_model(_clean(spark, folder), raw.users(), labels, TableStore.for_input(spark, folder))
+    rows = _reviewed_users(spark, folder, raw.transactions(), labels)
+    return models.train_fraud_model(ingest.ingest_transactions(rows)[0], raw.users(), labels, TableStore.for_input(spark, folder))
 
 
 def fraud_model_scoring_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,12 @@ commit makes its version the whole table; an ``append`` commit adds its version
 versions since the last replace. Readers only open committed versions, so a job stopped
 half-way never leaves a partial or doubled table behind: the rerun writes and commits
 another version. The commit records also carry an optional batch id, which lets
-incremental and streaming jobs skip a batch they already applied before a restart.
+incremental and streaming jobs skip a batch they already applied before a restart. Every so
+many commits, one sums up all before it, so a table's state is known from its latest few records.
+
+A table can be divided by day. Then ``rewrite_days`` replaces the days it is given, inside the
+current version, with Spark's dynamic partition overwrite. A run stopped in the middle may
+leave some of these days old and some new; repeating it repairs them.
 """
 
 from __future__ import annotations
@@ -73,6 +78,11 @@ class RawTables:
         df = self.spark.read.parquet(self.path(table))
         return conform(df, TABLE_SCHEMAS[table], table)
 
+    def changed_at(self, table: str) -> int:
+        """When a file of the table was last changed, in nanoseconds since 1970."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(table))
+        return files.agg(F.max(F.unix_micros("modificationTime"))).first()[0] * 1000
+
     def transactions(self) -> DataFrame:
         return self.read("bank_transactions")
 
@@ -107,8 +117,30 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType(), True),
         T.StructField("mode", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("stream", T.StringType(), True),
+        T.StructField("visible", T.ArrayType(T.StringType()), True),
+        T.StructField("batches", T.MapType(T.StringType(), T.LongType()), True),
     ]
 )
+#: After so many commits the next one sums up the table's state.
+_SUMMED_COMMITS = 32
+#: Partition column of tables that are divided by day: UTC days since 1970.
+DAY = "stored_day"
+
+
+@dataclass
+class _State:
+    """What the commits of a table add up to."""
+
+    versions: list[str]
+    batches: dict[str, int]  # the latest batch applied by each stream
+    commits: int = 0  # since the last sum
+
+    def add(self, version: str, mode: str, stream: str | None, batch_id: int | None) -> None:
+        self.versions = [version] if mode == "replace" else [*self.versions, version]
+        if batch_id is not None:
+            self.batches[stream or ""] = max(batch_id, self.batches.get(stream or "", batch_id))
+        self.commits += 1
 
 
 def store_base(spark: SparkSession) -> str:
@@ -160,53 +192,79 @@ class TableStore:
     def _table_root(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self, name: str) -> DataFrame | None:
+    def _state(self, name: str) -> _State:
+        """Reads the latest commits only; among them is one that sums up all earlier ones."""
+        state = _State([], {})
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._table_root(name) + "/_commits")
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._table_root(name) + "/_commits")
         except AnalysisException:
-            return None
-
-    def _visible(self, name: str) -> list[str]:
-        """Versions making up the table: the last replace and every append after it."""
-        commits = self._commits(name)
-        if commits is None:
-            return []
-        log = commits.select("version", "mode").orderBy("version").collect()
-        versions: list[str] = []
-        for row in log:
-            if row["mode"] == "replace":
-                versions = [row["version"]]
+            return state
+        for row in reversed(log.orderBy(F.desc("version")).limit(2 * _SUMMED_COMMITS).collect()):
+            if row["visible"] is not None:
+                state = _State(list(row["visible"]), dict(row["batches"]))
             else:
-                versions.append(row["version"])
-        return versions
+                state.add(row["version"], row["mode"], row["stream"], row["batch_id"])
+        return state
+
+    def _commit(self, name: str, version: str, mode: str, batch_id: int | None) -> None:
+        state, stream = self._state(name), self._stream()
+        state.add(version, mode, stream, batch_id)
+        summed = (state.versions, state.batches) if state.commits >= _SUMMED_COMMITS else (None, None)
+        record = self.spark.createDataFrame([(version, batch_id, mode, _now(), stream, *summed)], schema=_COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self._table_root(name) + "/_commits")
+
+    def _stream(self) -> str:
+        """Id of the streaming query that runs this code. It is kept in the query's checkpoint, so
+        a query that lost its checkpoint counts as another one, whose batches are all new."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
     def exists(self, name: str) -> bool:
-        return bool(self._visible(name))
+        return bool(self._state(name).versions)
 
     def has_batch(self, name: str, batch_id: int) -> bool:
-        """Whether a commit of ``batch_id`` to ``name`` is already recorded."""
-        commits = self._commits(name)
-        if commits is None:
-            return False
-        return commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def read(self, name: str) -> DataFrame:
-        versions = self._visible(name)
+        """Whether the running stream has already applied ``batch_id``, or a later batch, to ``name``."""
+        return batch_id <= self._state(name).batches.get(self._stream(), -1)
+
+    def written_at(self, name: str) -> int | None:
+        """When the writing of the current version began, in nanoseconds since 1970."""
+        versions = self._state(name).versions
+        return int(versions[-1].split("-")[0]) if versions else None
+
+    def _stored(self, name: str) -> DataFrame:
+        versions = self._state(name).versions
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(*[f"{self._table_root(name)}/v={v}" for v in versions])
 
-    def _write(self, name: str, df: DataFrame, mode: str, batch_id: int | None) -> str:
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._table_root(name)}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(version, batch_id, mode, _now())], schema=_COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._table_root(name) + "/_commits")
+    def read(self, name: str, days: set[int] | None = None) -> DataFrame:
+        """The rows of a table; of one that is divided by day, the given ``days`` only."""
+        stored = self._stored(name)
+        return (stored if days is None else stored.filter(F.col(DAY).isin(sorted(days)))).drop(DAY)
+
+    def is_divided(self, name: str) -> bool:
+        """Whether ``name`` exists and is divided by day."""
+        return self.exists(name) and DAY in self._stored(name).columns
+
+    def _write(self, name: str, df: DataFrame, mode: str, batch_id: int | None, by_day: str | None = None) -> str:
+        version, path = self.new_version_path(name)
+        if by_day:
+            _divided(df, by_day).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        self._commit(name, version, mode, batch_id)
         return path
 
-    def replace(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Write ``df`` as the whole new content of ``name`` and return it read back."""
-        return self.spark.read.parquet(self._write(name, df, "replace", batch_id))
+    def replace(self, name: str, df: DataFrame, batch_id: int | None = None, by_day: str | None = None) -> DataFrame:
+        """Write ``df`` as the whole new content of ``name`` and return it read back.
+
+        ``by_day`` names the timestamp by whose days the table is to be divided.
+        """
+        return self.spark.read.parquet(self._write(name, df, "replace", batch_id, by_day)).drop(DAY)
+
+    def rewrite_days(self, name: str, df: DataFrame, by_day: str) -> None:
+        """Put the rows of ``df`` in place of all stored rows of the days that occur in it."""
+        writer = _divided(df, by_day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(DAY).parquet(self.current_path(name))
 
     def new_version_path(self, name: str) -> tuple[str, str]:
         """A fresh (version, path) for content written by another writer, such as a model."""
@@ -215,11 +273,10 @@ class TableStore:
 
     def commit_version(self, name: str, version: str) -> None:
         """Make a version written at ``new_version_path`` the current content of ``name``."""
-        record = self.spark.createDataFrame([(version, None, "replace", _now())], schema=_COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._table_root(name) + "/_commits")
+        self._commit(name, version, "replace", None)
 
     def current_path(self, name: str) -> str:
-        versions = self._visible(name)
+        versions = self._state(name).versions
         if not versions:
             raise FileNotFoundError(f"{name!r} has no committed version under {self.root}")
         return f"{self._table_root(name)}/v={versions[-1]}"
@@ -229,6 +286,11 @@ class TableStore:
         self._write(name, df, "append", batch_id)
 
 
+def _divided(df: DataFrame, ts: str) -> DataFrame:
+    """``df`` with its day, dealt by time, so that a task writes few days and a busy day is split."""
+    return df.repartitionByRange(ts).withColumn(DAY, F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
 def _now():
     import datetime
 

@@ -357,26 +357,45 @@ def _latest(winners: DataFrame) -> DataFrame:
     return latest.select("transaction_id", F.col("w.transactions_state").alias("transactions_state"))
 
 
+def _settle(store: TableStore, updates: DataFrame | None = None) -> None:
+    """Bring the stored transactions to the newest states received so far.
+
+    Only days on which one of the ``updates`` changes a transaction are rewritten. A table that
+    was ingested anew is not divided by day yet: it is rewritten as a whole, with all updates.
+    Repeating this changes nothing.
+    """
+    winners = store.read(STREAM_WINNERS)
+    if updates is None or not store.is_divided(TRANSACTIONS_TABLE):
+        settled = ingest.apply_state_updates(store.read(TRANSACTIONS_TABLE), _latest(winners))
+        store.replace(TRANSACTIONS_TABLE, settled, by_day="created_date")
+        return
+    latest = _latest(winners.join(updates.select("transaction_id").distinct(), "transaction_id", "left_semi"))
+    named = latest.withColumnRenamed("transactions_state", "_new")
+    stored = store.read(TRANSACTIONS_TABLE).select("transaction_id", "transactions_state", "created_date")
+    days = days_of(stored.join(named, "transaction_id").filter(~F.col("transactions_state").eqNullSafe(F.col("_new"))))
+    if days:
+        store.rewrite_days(TRANSACTIONS_TABLE, ingest.apply_state_updates(store.read(TRANSACTIONS_TABLE, days), latest), "created_date")
+
+
 def stream_apply_state_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the state-update stream into the stored transactions table.
 
-    Each micro-batch logs its winners and rewrites the table with the greatest winner of
-    each transaction so far, so re-delivered or out-of-order messages never undo a later change.
-    Messages naming no stored transaction are kept aside.
+    Each micro-batch logs its winners and gives the transactions it names the greatest winner
+    so far, so re-delivered or out-of-order messages never undo a later change. Messages naming no
+    stored transaction are kept aside.
     """
     store = TableStore.for_input(spark, folder)
     stored_transactions(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(store, STREAM_WINNERS, _winners(batch), batch_id)
-        stored = store.read(TRANSACTIONS_TABLE)
-        append_once(store, STREAM_UNMATCHED, ingest.unmatched_state_updates(stored, batch), batch_id)
-        if not store.has_batch(TRANSACTIONS_TABLE, batch_id):
-            store.replace(TRANSACTIONS_TABLE, ingest.apply_state_updates(stored, _latest(store.read(STREAM_WINNERS))), batch_id)
+        append_once(store, STREAM_UNMATCHED, ingest.unmatched_state_updates(store.read(TRANSACTIONS_TABLE), batch), batch_id)
+        _settle(store, batch)
 
     _finish(_start(feed_stream(spark, folder, "state_updates"), handle, checkpoint_for(spark, folder, "apply_updates"), True))
-    # a table that was ingested anew since the last batch gets all earlier changes again
-    return ingest.apply_state_updates(store.read(TRANSACTIONS_TABLE), _latest(store.read(STREAM_WINNERS)))
+    if not store.is_divided(TRANSACTIONS_TABLE) and store.exists(STREAM_WINNERS):  # ingested anew since the last batch
+        _settle(store)
+    return store.read(TRANSACTIONS_TABLE)
 
 
 STREAM_LABELLED = "stream_labelled_reports"

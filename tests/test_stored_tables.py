@@ -5,10 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerwatch.plans import ingest, jobs
+from pyspark.sql import functions as F
+
+from ledgerwatch.plans import enrich, ingest, jobs
+from ledgerwatch.sources import tables
+from ledgerwatch.sources.schemas import TRANSACTION_SCHEMA
 from ledgerwatch.sources.tables import TableStore, store_base
 from ledgerwatch.streaming import jobs as streaming
 from ledgerwatch.streaming import refresh
+from ledgerwatch.streaming.sinks import append_once
 from tests.compare import bag
 
 
@@ -83,3 +88,72 @@ def test_a_cluster_needs_a_shared_store_root():
     assert store_base(session("yarn", **{"spark.ledgerwatch.store.root": "s3://lake/screening/"})) == "s3://lake/screening"
     with pytest.raises(ValueError, match="share"):
         store_base(session("yarn"))
+
+
+def test_stored_tables_are_right_after_every_batch(spark, tmp_path, monkeypatch):
+    """The odd rows in three files each: both stored tables are read after each single batch."""
+    source, live = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), str(tmp_path / "live")
+    for table in ("bank_transactions", "bank_users", "txn_state_updates"):
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        for n, part in enumerate(rows.randomSplit([1.0, 1.0, 1.0], seed=4)):
+            part.coalesce(1).write.parquet(f"{live}/{table}_{n}.parquet")
+    store, checks = TableStore.for_input(spark, live), []
+
+    merge, settle = refresh.apply_arrivals, streaming._settle
+
+    def merge_and_compare(store, batch, batch_id):
+        merge(store, batch, batch_id)
+        received = store.read(refresh.REFRESH_TRANSACTIONS), store.read(refresh.REFRESH_USERS)
+        assert bag(store.read(jobs.ENRICHED_TABLE).collect()) == bag(enrich.enrich_transactions(*received).collect())
+        checks.append("enriched")
+
+    def settle_and_compare(store, updates=None):
+        settle(store, updates)
+        latest = streaming._latest(store.read(streaming.STREAM_WINNERS))
+        assert bag(store.read(jobs.TRANSACTIONS_TABLE).collect()) == bag(ingest.apply_state_updates(clean, latest).collect())
+        checks.append("settled")
+
+    monkeypatch.setattr(refresh, "apply_arrivals", merge_and_compare)
+    refresh.refresh_enriched_table_job(spark, live)
+    clean = spark.createDataFrame(jobs.ingest_transactions_job(spark, live).collect(), TRANSACTION_SCHEMA)
+    monkeypatch.setattr(streaming, "_settle", settle_and_compare)
+    streaming.stream_apply_state_updates_job(spark, live)
+    assert checks.count("enriched") >= 3 and checks.count("settled") == 3
+    jobs.ingest_transactions_job(spark, live)  # the delivered states again
+    streaming.stream_apply_state_updates_job(spark, live)
+    assert checks.count("settled") == 4
+
+
+def test_a_batch_rewrites_only_the_days_it_changes(spark, tmp_path):
+    """Made-up days: one is rewritten, the files of the others stay."""
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(40).select("id", F.timestamp_seconds(F.col("id") * 43_200).alias("at"))
+    store.replace("days", rows, by_day="at")
+    before = set(store._stored("days").inputFiles())
+    store.rewrite_days("days", store.read("days", {3}).withColumn("id", -F.col("id")), "at")
+    gone = before - set(store._stored("days").inputFiles())
+    assert gone and all(f"{tables.DAY}=3/" in path for path in gone)
+    assert sorted(r["id"] for r in store.read("days").collect()) == sorted([-6, -7, *(i for i in range(40) if i not in (6, 7))])
+
+
+def test_commits_are_summed_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SUMMED_COMMITS", 3)
+    store = TableStore(spark, str(tmp_path))
+    for n in range(10):
+        store.append("log", spark.range(n, n + 1), batch_id=n)
+    assert sorted(r["id"] for r in store.read("log").collect()) == list(range(10))
+    assert store._state("log").commits < 3
+    assert store.has_batch("log", 0) and store.has_batch("log", 9) and not store.has_batch("log", 10)
+    store.replace("log", spark.range(2))
+    assert store.read("log").count() == 2 and store.has_batch("log", 9)
+
+
+def test_a_stream_without_its_checkpoint_starts_anew(spark, tmp_path):
+    """Batch ids of a new checkpoint are not mistaken for those applied before."""
+    spark.range(3).write.parquet(f"{tmp_path}/in")
+    store = TableStore(spark, f"{tmp_path}/store")
+    for n, checkpoint in enumerate(["one", "one", "two"]):
+        stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in").writeStream
+        query = stream.foreachBatch(lambda df, i: append_once(store, "out", df, i)).option("checkpointLocation", f"{tmp_path}/{checkpoint}")
+        query.trigger(availableNow=True).start().awaitTermination()
+        assert store.read("out").count() == (3, 3, 6)[n]
