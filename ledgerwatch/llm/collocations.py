@@ -23,15 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import read_table
+from ledgerwatch.llm.common import read_table, slot, word_filter
 from ledgerwatch.sources.scratch import store
 
 #: Punctuation and line ends close a piece; a tab separates words like a space.
 _PIECES = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 #: A word with this share of all words counts as common. There can be at most a thousand such words.
 _COMMON_SHARE = 0.001
-#: Size in bits of the filter that recognises frequent words in every task.
-_FILTER_BITS = 1 << 22
 #: Words read, and suffixes sorted, at once.
 _READ, _SORTED = 1 << 21, 1 << 20
 #: Parts into which the phrases of a language are dealt to find the best of each.
@@ -64,26 +62,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f"))
 
 
-def _slot(lang: str, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word, seed=xxhash.xxh32_intdigest(lang.encode())) % _FILTER_BITS
-
-
-def _frequent_filter(frequent: DataFrame) -> np.ndarray:
-    """One bit per hash value that a frequent word has; other words mostly meet an unset bit.
-
-    Whatever the number of words, the driver receives at most one number per 64 bits.
-    """
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = [_slot(lang, word.encode()) for lang, word in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.record_batch([pa.array(at, pa.int32())], ["slot"])
-
-    bits = frequent.select("lang", "word").mapInArrow(slots, "slot int")
-    filled = bits.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) as bits")).toPandas()
-    out = np.zeros(_FILTER_BITS // 64, np.int64)
-    out[filled["at"].to_numpy()] = filled["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
+def _key(lang: str, word: bytes) -> bytes:
+    return lang.encode() + b"\n" + word
 
 
 def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, bytes]], depth: int) -> DataFrame:
@@ -100,7 +80,7 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, byt
             self.lang, self.names, self.langs, self.commons = lang, names, langs, commons
 
         def __missing__(self, word: bytes) -> int:
-            self[word] = number = len(self.names) if frequent[_slot(self.lang, word)] else -1
+            self[word] = number = len(self.names) if frequent[slot(_key(self.lang, word))] else -1
             if number >= 0:
                 self.names.append(word)
                 self.langs.append(self.lang)
@@ -118,7 +98,7 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, byt
         times, keys = np.diff(np.append(first, keys.shape[1])), keys[:, first]
         is_common = np.array([*commons, False])
         lead = np.cumprod(is_common[keys], axis=0).sum(axis=0)
-        hashes = np.fromiter((_route(lang, name) for lang, name in zip(langs, names)), np.uint64, len(names))
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(_key(lang, name), seed=1) for lang, name in zip(langs, names)), np.uint64, len(names))
         route = np.zeros(keys.shape[1], np.uint64)
         for k in range(depth):
             inside = (keys[k] >= 0) & (k <= lead)
@@ -153,10 +133,6 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, byt
     return texts.mapInArrow(suffixes, "lang string, suffix string, n bigint, route bigint, lead int")
 
 
-def _route(lang: str, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word, seed=xxhash.xxh32_intdigest(lang.encode()) + 1)
-
-
 def equal_partitions(keys: np.ndarray, weight: np.ndarray, lead: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Multikey three-way quicksort of pointers to the columns of ``keys``; yields (pointer, depth, size).
 
@@ -245,7 +221,7 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     frequent = words.filter(F.col("f") >= least)
     every = totals.agg(F.sum("n")).first()[0] or 0
     common = {(r["lang"], r["word"].encode()) for r in frequent.filter(F.col("f") >= max(every * _COMMON_SHARE, 1)).collect()}
-    phrases = store(_phrase_counts(_suffixes(texts, _frequent_filter(frequent), common, longest), least, longest), "phrases")
+    phrases = store(_phrase_counts(_suffixes(texts, word_filter(frequent.select(F.concat("lang", F.lit("\n"), "word"))), common, longest), least, longest), "phrases")
 
     parts = phrases.select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("w"))
     size, k = F.size("w"), F.col("k")

@@ -63,6 +63,17 @@ def test_matches_brute_force_on_sample_documents(spark):
     assert any(e[1] for e in expected)
 
 
+def test_nothing_needs_a_broadcast(spark, monkeypatch):
+    """The same search with every join shuffled."""
+    monkeypatch.setattr("ledgerwatch.llm.common.BROADCAST_ROWS", -1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        test_matches_a_brute_force_search(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_shuffled_words_match_in_proximity_only(spark):
     docs = odd.documents(spark, ["ten nine eight seven six five four three two one"])
     items = spark.createDataFrame([(7, "one two three four five six seven eight nine ten")], "item_id long, text string")
