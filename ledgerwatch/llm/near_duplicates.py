@@ -64,12 +64,19 @@ def sketch_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
 
     Band k holds sizes from 2^k up to those still similar to sizes below 2^(k+1), so that
     two similar sets always share a band. A set that may not differ at all needs no keys:
-    equal sets are found by their ``set_id``.
+    equal sets are found by their ``set_id``. Small sets that differ in one shingle only need no
+    blocks, which would be too empty to tell them apart: one of the two is the other without that
+    shingle, so they meet by the parity of a whole set and of the set without each shingle.
     """
     size = len(grams)
     allowed = most_different(size, percent)
-    if not allowed:
-        return np.empty(0, np.int64)
+    small = np.empty(0, np.int64)
+    if most_different(size - 1, percent) <= 1 <= allowed:
+        bits = _mix(grams)
+        whole = np.bitwise_xor.reduce(bits)
+        small = _mix(np.append(whole, whole ^ bits)).view(np.int64)
+    if allowed <= 1:
+        return small
     band = size.bit_length() - 1
     bands = [band] + [band - 1] * (size * percent <= ((1 << band) - 1) * 100)
     position = grams >> np.uint64(64 - _POSITION_BITS)
@@ -89,7 +96,7 @@ def sketch_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
             content[block[starts]] = np.bitwise_xor.reduceat(bits, starts)
         key = _mix(content ^ _mix(np.arange(count, dtype=np.uint64) + np.uint64((k + 1) << 40)))
         keys.append(key[np.lexsort((key, -filled))[: allowed + 1]])
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate([small, np.concatenate(keys).view(np.int64)])
 
 
 def sketch_documents(documents: DataFrame, words: int, percent: int) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ledgerwatch.llm import near_duplicates
-from ledgerwatch.llm.near_duplicates import similar_groups, without_near_duplicates
+from ledgerwatch.llm.near_duplicates import most_different, similar_groups, sketch_blocks, without_near_duplicates
 from tests.llm import odd
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -92,3 +92,21 @@ def test_filter_keeps_one_row_of_each_group(spark):
     assert sorted(r["doc_id"] for r in left.collect() if r["doc_id"] is not None) == [0, 2, 3, 4, 5]
     assert left.filter("doc_id is null").count() == 1
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_small_sets_meet_only_if_similar():
+    """Random sets of 6 to 11 shingles share no key; a set shares one with itself less a shingle."""
+    draw = np.random.default_rng(8)
+    seen = {}
+    for n in range(20_000):
+        grams = np.unique(draw.integers(0, 1 << 63, 6 + n % 6, np.int64).view(np.uint64))
+        keys = set(sketch_blocks(grams, 85).tolist())
+        assert not any(k in seen for k in keys)
+        seen.update(dict.fromkeys(keys, n))
+        if n % 50 == 0 and len(grams) > 6:
+            assert keys & set(sketch_blocks(np.delete(grams, n % len(grams)), 85).tolist())
+    for percent in (80, 85, 90):
+        for size in range(4, 60):
+            grams = np.unique(draw.integers(0, 1 << 63, size, np.int64).view(np.uint64))
+            if most_different(size - 1, percent) >= 1:
+                assert set(sketch_blocks(grams, percent).tolist()) & set(sketch_blocks(grams[1:], percent).tolist())
