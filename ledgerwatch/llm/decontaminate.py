@@ -135,9 +135,12 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 10) -> DataF
     rare = index.join(small_side(pairs, size), index.word == pairs.rarest).select("key", "rarest", "second", F.col("positions").alias("at"))
     seconds = index.join(small_side(pairs.select(F.col("second").alias("word")).distinct(), size), "word", "left_semi").select("key", F.col("word").alias("second"), "positions")
     close = rare.join(seconds, ["key", "second"]).select("key", "rarest", "second", _near("at", "positions", reach).alias("at")).filter(F.size("at") > 0).distinct()
-    lists = store(close, "close").join(ranked, ["rarest", "second"]).select("key", "window", "item_ids", "length", "at", F.col("ranked")[0]["offset"].alias("first"), F.inline("ranked"))
+    close = store(close, "close")
+    documents = close.select("key").distinct()
+    listed = index.join(small_side(documents, documents.count()), "key", "left_semi").select("key", "word", "positions")
+    lists = close.join(ranked, ["rarest", "second"]).select("key", "window", "item_ids", "length", "at", F.col("ranked")[0]["offset"].alias("first"), F.inline("ranked"))
     shifted = lambda positions, by: F.transform(positions, lambda p: p - F.col(by))
-    met = lists.join(index.select("key", "word", "positions"), ["key", "word"]).select(
+    met = lists.join(listed, ["key", "word"]).select(
         "key",
         "window",
         "item_ids",
