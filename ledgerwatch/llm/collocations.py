@@ -31,7 +31,7 @@ _PIECES = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 #: A word with this share of all words counts as common. There can be at most a thousand such words.
 _COMMON_SHARE = 0.001
 #: Words read, and suffixes sorted, at once.
-_READ, _SORTED = 1 << 21, 1 << 20
+_READ, _SORTED = 1 << 20, 1 << 19
 #: Parts into which the phrases of a language are dealt to find the best of each.
 _PARTS = 64
 
@@ -54,7 +54,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found[lang].update((text.as_py() or "").encode().lower().translate(_PIECES).split())
-            if sum(map(len, found.values())) > 500_000:
+            if sum(map(len, found.values())) > 200_000:
                 yield from rows()
                 found.clear()
         yield from rows()
