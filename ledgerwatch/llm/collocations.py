@@ -5,6 +5,7 @@ suffixes are routed by their leading words, so that all that begin alike meet in
 a multikey three-way quicksort splits pointers to them by one word after the other: the suffixes
 that are equal in their first words form one partition, whose size is the number of times the
 phrase occurs. Partitions below the least count are abandoned, with everything inside them.
+Pairs of words are counted first, so that longer suffixes end where a pair is too rare.
 
 A few words are so common that all their suffixes would burden one task. Such suffixes are
 routed by more leading words, up to the first less common one; the counts of phrases that
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import read_table, slot, word_filter
+from ledgerwatch.llm.common import FILTER_BITS, read_table, slot, word_filter
 from ledgerwatch.sources.scratch import store
 
 #: Punctuation and line ends close a piece; a tab separates words like a space.
@@ -66,8 +67,24 @@ def _key(lang: str, word: bytes) -> bytes:
     return lang.encode() + b"\n" + word
 
 
-def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, bytes]], depth: int) -> DataFrame:
-    """Distinct suffixes of two to ``depth`` words, ended before the first word that is surely infrequent.
+def _hash(lang: str, word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(_key(lang, word), seed=1)
+
+
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Slots of word pairs in a filter, from the hashes of their words."""
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(32)) % np.uint64(FILTER_BITS)
+
+
+def _pair_slot(key: bytes) -> int:
+    lang, _, pair = key.rpartition(b"\n")
+    first, second = (np.array([_hash(lang.decode(), word)], np.uint64) for word in pair.split(b" "))
+    return int(_pair_slots(first, second)[0])
+
+
+def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, bytes]], depth: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """Distinct suffixes of two to ``depth`` words, ended before the first word or pair that is surely infrequent.
 
     Returns ``lang``, ``suffix`` (its words, joined by spaces), ``n`` (how many positions have
     it), ``route`` (a hash of its leading words) and ``lead`` (how many of those are common).
@@ -89,16 +106,20 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, byt
 
     def distinct(read: list[int], names: list, langs: list, commons: list) -> Iterator[pa.RecordBatch]:
         words = np.array(read + [-1] * depth, np.int32)
-        start = np.flatnonzero((words[: len(read)] >= 0) & (words[1 : len(read) + 1] >= 0))
+        hashes = np.fromiter((_hash(lang, name) for lang, name in zip(langs, names)), np.uint64, len(names))
+        follows = (words[:-1] >= 0) & (words[1:] >= 0)  # the next word continues a phrase
+        if pairs is not None:
+            at = np.flatnonzero(follows)
+            follows[at] = pairs[_pair_slots(hashes[words[at]], hashes[words[at + 1]])]
+        start = np.flatnonzero(follows[: len(read)])
         keys = np.stack([words[start + k] for k in range(depth)])
         for k in range(1, depth):
-            keys[k][keys[k - 1] < 0] = -1
+            keys[k][(keys[k - 1] < 0) | ~follows[start + k - 1]] = -1
         keys = keys[:, np.lexsort(keys[::-1])]
         first = np.flatnonzero(np.append(keys.shape[1] > 0, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
         times, keys = np.diff(np.append(first, keys.shape[1])), keys[:, first]
         is_common = np.array([*commons, False])
         lead = np.cumprod(is_common[keys], axis=0).sum(axis=0)
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(_key(lang, name), seed=1) for lang, name in zip(langs, names)), np.uint64, len(names))
         route = np.zeros(keys.shape[1], np.uint64)
         for k in range(depth):
             inside = (keys[k] >= 0) & (k <= lead)
@@ -221,7 +242,10 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     frequent = words.filter(F.col("f") >= least)
     every = totals.agg(F.sum("n")).first()[0] or 0
     common = {(r["lang"], r["word"].encode()) for r in frequent.filter(F.col("f") >= max(every * _COMMON_SHARE, 1)).collect()}
-    phrases = store(_phrase_counts(_suffixes(texts, word_filter(frequent.select(F.concat("lang", F.lit("\n"), "word"))), common, longest), least, longest), "phrases")
+    known = word_filter(frequent.select(F.concat("lang", F.lit("\n"), "word")))
+    pairs = store(_phrase_counts(_suffixes(texts, known, common, 2), least, 2), "pairs")
+    pairs = word_filter(pairs.select(F.concat("lang", F.lit("\n"), "phrase")), _pair_slot)
+    phrases = store(_phrase_counts(_suffixes(texts, known, common, longest, pairs), least, longest), "phrases")
 
     parts = phrases.select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("w"))
     size, k = F.size("w"), F.col("k")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: short word with a few numbers, so the table stays under about 50 MB.
 BROADCAST_ROWS = 500_000
 #: Size in bits of the filters that tasks use to recognise words.
-_FILTER_BITS = 1 << 22
+FILTER_BITS = 1 << 22
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,11 +36,11 @@ def ascii_lower(text: str | Column) -> Column:
 
 def slot(word: bytes) -> int:
     """The place of a word in a word filter."""
-    return xxhash.xxh3_64_intdigest(word) % _FILTER_BITS
+    return xxhash.xxh3_64_intdigest(word) % FILTER_BITS
 
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """One truth value per slot: whether any of ``words`` (its first column) has that slot.
+def word_filter(words: DataFrame, slot: Callable[[bytes], int] = slot) -> np.ndarray:
+    """One truth value per ``slot``: whether any of ``words`` (its first column) has that slot.
 
     Tasks drop most other words with it. However many words there are, it has the same size, and
     the driver receives at most one number per 64 slots.
@@ -51,6 +51,6 @@ def word_filter(words: DataFrame) -> np.ndarray:
             yield pa.record_batch([pa.array([slot(w.encode()) for w in batch.column(0).to_pylist()], pa.int32())], ["slot"])
 
     filled = words.mapInArrow(slots, "slot int").groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) as bits")).toPandas()
-    out = np.zeros(_FILTER_BITS // 64, np.int64)
+    out = np.zeros(FILTER_BITS // 64, np.int64)
     out[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
     return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
