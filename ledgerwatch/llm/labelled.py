@@ -46,7 +46,8 @@ def fit_on_sample(fit: Callable[[list[tuple]], T], documents: DataFrame, labels:
         pairs = [pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns))]
         yield pa.record_batch([pa.array([pickle.dumps(fit(pairs))], pa.binary())], ["model"])
 
-    return pickle.loads(bounded.repartition(1).sortWithinPartitions("text", "_label").mapInArrow(run, "model binary").collect()[0][0])
+    models = bounded.repartition(1).sortWithinPartitions("text", "_label").mapInArrow(run, "model binary").collect()
+    return pickle.loads(models[0][0]) if models else fit([])  # no task runs for an empty sample
 
 
 def fit_logistic(x: list[float], y: list[int], steps: int = 50) -> tuple[float, float]:
