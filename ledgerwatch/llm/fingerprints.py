@@ -1,13 +1,14 @@
 """Fingerprints of whole texts that stay alike when a text is edited, in column expressions only.
 
-A text is cut into pieces: its first characters one by one, then its words, of which a long
-one is cut into characters from its 13th on. So short texts and texts without white space
-have many pieces too, and an edit changes only the pieces next to it.
+One rule cuts every text into pieces of a few characters: a piece ends after each of the letters
+a, e, i, o, u and y, each digit and each character outside ASCII. So an edit changes only the pieces
+around it, and short texts and texts without white space have pieces enough to compare.
 
 Order MinHash: pairs of pieces (runs of characters, where these are single) are numbered by
-occurrence, and each component of the fingerprint takes the pairs with the smallest hashes, puts them in the order in which
-they stand in the text and hashes that tuple. Two fingerprints therefore agree in more
-components the more content the texts share in the same order.
+occurrence. Each component of the fingerprint has random orders of its own, takes the first pair
+in each of them, puts these in the order in which they stand in the text and hashes that
+tuple. Two fingerprints therefore agree in more components the more content the texts share in
+the same order.
 """
 
 from __future__ import annotations
@@ -19,81 +20,58 @@ from pyspark.sql import functions as F
 
 #: Components of a fingerprint, and pairs per component.
 COMPONENTS, TUPLE = 32, 2
-_BINS = COMPONENTS * TUPLE
-#: A pair's place in its text takes the low bits of its packed hash.
-_PLACE_BITS = 22
-#: Characters at the start of a text that are pieces of their own, and single characters hashed together.
-_HEAD, _RUN = 32, 5
-#: Between two characters, but not within one that takes two UTF-16 units.
-_NEXT = r"(?=[^\s\uDC00-\uDFFF])"
+#: A pair's place in its text takes the low bits of its packed hash; no string is longer than this allows.
+_PLACE_BITS = 31
+_PLACE = (1 << _PLACE_BITS) - 1
+#: Single characters hashed together.
+_RUN = 5
+#: Where a piece ends, but not within a character that takes two UTF-16 units.
+_END = r"(?<=[aeiouyAEIOUY0-9\u0080-\uFFFF])(?![\uDC00-\uDFFF])"
 
 
-def _pieces(text: Column) -> Column:
-    head = F.split(F.substr(text, F.lit(1), F.lit(_HEAD)), r"(?=[^\uDC00-\uDFFF])")
-    rest = F.split(F.substr(text, F.lit(_HEAD + 1)), rf"\s+|(?<=\S{{12}}){_NEXT}")
-    return F.when(F.char_length(text) > _HEAD, F.concat(head, rest)).otherwise(head)
-
-
-def _pairs(words: str, number: int) -> Column:
+def _pairs(pieces: str, number: int) -> Column:
     """The hashes of each piece with the next one, or next few characters, and their places."""
-    squeeze = F.greatest(F.size(words) / F.lit(float(1 << _PLACE_BITS)), F.lit(1.0))
-    after = lambda i, n: F.get(F.col(words), i + n)
+    after = lambda i, n: F.get(F.col(pieces), i + n)
 
     def pair(w: Column, i: Column) -> Column:
         single = (F.char_length(w) == 1) & (F.char_length(after(i, 1)) == 1)
         return F.when(single, F.xxhash64(w, *[after(i, n) for n in range(1, _RUN)])).otherwise(F.xxhash64(w, after(i, 1)))
 
-    return F.transform(
-        words,
-        lambda w, i: F.struct(
-            F.lit(number).alias("text"),
-            pair(w, i).alias("pair"),
-            (i / squeeze).cast("int").alias("place"),
-        ),
-    )
+    return F.transform(pieces, lambda w, i: F.struct(F.lit(number).alias("text"), pair(w, i).alias("pair"), i.alias("place")))
 
 
 def order_minhash(df: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """Fingerprints of the text columns of ``df``: arrays of 32 numbers under the same names.
 
     There is one row for each distinct value of ``keys``, which should identify the texts;
-    repeated rows count once and NULL keys are a value like any other. A NULL text counts
-    as empty, which is a text of one empty piece. Components that a short text cannot fill
-    are NULL. All texts of a row are processed by the task that has its keys.
+    repeated rows count once and NULL keys are a value like any other. Keys may have any names.
+    A NULL text counts as empty, which is a text of one empty piece. All texts of a row are
+    processed by the task that has its keys.
     """
-    words = df.select(*keys, *[_pieces(F.coalesce(t, F.lit(""))).alias(f"_{n}") for n, t in enumerate(texts)])
+    names = [f"_key{n}" for n in range(len(keys))]
+    pieces = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], *[F.split(F.coalesce(t, F.lit("")), _END).alias(f"_{n}") for n, t in enumerate(texts)])
     pairs = F.flatten(F.array(*[_pairs(f"_{n}", n) for n in range(len(texts))]))
-    # adding the number of earlier equal pairs makes each occurrence a thing of its own
-    occurrence = F.dense_rank().over(Window.partitionBy(*keys, "text", "pair").orderBy("place"))
-    hashed = (
-        words.select(*keys, F.explode(pairs).alias("p"))
-        .select(*keys, "p.*")
-        .select(*keys, "text", "place", F.xxhash64("pair", occurrence).alias("h"))
-    )
-    # the low bits choose the bin, the high bits decide what is smallest in it
-    packed = F.shiftleft(F.shiftrightunsigned("h", _PLACE_BITS + 1), _PLACE_BITS).bitwiseOR(F.col("place").cast("long"))
-    smallest = (
-        hashed.groupBy(*keys, (F.col("text") * _BINS + F.pmod("h", F.lit(_BINS))).cast("int").alias("bin"))
-        .agg(F.min(packed.bitwiseAND(F.lit((1 << 63) - 1))).alias("least"))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "least"))).alias("bins"))
-    )
-
-    def component(first: Column) -> Column:
-        chosen = F.filter(F.transform(F.sequence(first, first + TUPLE - 1), lambda b: F.try_element_at("bins", b)), lambda v: v.isNotNull())
-        in_order = F.array_sort(F.transform(chosen, lambda v: F.struct(v.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("place"), F.shiftright(v, _PLACE_BITS).alias("hash"))))
-        return F.when(F.size(chosen) > 0, F.hash(F.transform(in_order, lambda v: v.hash)))
-
-    return smallest.select(*keys, *[F.transform(F.sequence(F.lit(n * _BINS), F.lit((n + 1) * _BINS - 1), F.lit(TUPLE)), component).alias(t) for n, t in enumerate(texts)])
+    # adding the number of earlier equal pairs makes each occurrence a thing of its own; the
+    # hash comes first, as it decides nearly every comparison of the sort
+    occurrence = F.dense_rank().over(Window.partitionBy("pair", "text", *names).orderBy("place"))
+    hashed = pieces.select(*names, F.explode(pairs).alias("p")).select(*names, "p.*").select(*names, "text", "place", F.xxhash64("pair", occurrence).alias("h"))
+    packed = lambda order: F.shiftleft(F.xxhash64("h", F.lit(order)).bitwiseAND(F.lit(0xFFFFFFFF)), _PLACE_BITS).bitwiseOR(F.col("place").cast("long"))
+    firsts = hashed.groupBy(*names, "text").agg(*[F.min(packed(order)).alias(f"_{order}") for order in range(COMPONENTS * TUPLE)])
+
+    def component(n: int) -> Column:
+        chosen = F.array(*[F.struct(F.col(f"_{order}").bitwiseAND(F.lit(_PLACE)).alias("place"), F.shiftright(f"_{order}", _PLACE_BITS).alias("hash")) for order in range(n * TUPLE, (n + 1) * TUPLE)])
+        return F.hash(F.transform(F.array_sort(chosen), lambda c: c.hash))
+
+    prints = firsts.select(*names, "text", F.array(*[component(n) for n in range(COMPONENTS)]).alias("print"))
+    rows = prints.groupBy(*names).agg(*[F.max(F.when(F.col("text") == n, F.col("print"))).alias(f"_{n}") for n in range(len(texts))])
+    return rows.select(*[F.col(n).alias(k) for k, n in zip(keys, names)], *[F.col(f"_{n}").alias(t) for n, t in enumerate(texts)])
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of equal components, from 0 to 1, among those that either fingerprint has."""
-    same = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), F.coalesce(x == y, F.lit(False)).cast("int")))
-    return F.aggregate(F.filter(same, lambda s: s.isNotNull()), F.lit(0), lambda n, s: n + s) / F.greatest(F.size(F.filter(same, lambda s: s.isNotNull())), F.lit(1))
+    """Share of equal components, from 0 to 1."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, same: n + same) / F.lit(COMPONENTS)
 
 
 def as_text(fingerprint: str | Column) -> Column:
-    """A fingerprint as a string of hexadecimal numbers; missing components are dashes."""
-    digits = lambda c: F.lower(F.lpad(F.hex(c.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    return F.array_join(F.transform(fingerprint, lambda c: F.coalesce(digits(c), F.lit("--------"))), "")
+    """A fingerprint as a string of hexadecimal numbers."""
+    return F.array_join(F.transform(fingerprint, lambda c: F.lower(F.lpad(F.hex(c.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")

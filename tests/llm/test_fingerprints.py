@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -50,3 +51,26 @@ def test_short_and_unspaced_texts_stay_alike_when_edited(spark):
     assert alike(p[0], p[1]) > 0.85 and alike(p[3], p[4]) > 0.85
     assert alike(p[5], p[6]) > 0.3
     assert alike(p[0], p[2]) == 0 and alike(p[0], p[3]) == 0 and alike(p[5], p[7]) < 0.15
+
+
+def test_likeness_estimates_the_shared_pairs_of_pieces(spark):
+    """Compares with the pairs that plain Python finds; both first pairs must be shared for a component to agree."""
+    draw = random.Random(8)
+    syllables = ["ta", "re", "mo", "lle", "ndo", "sta", "7", "é", "bre", "chto"]
+    base = [draw.choice(syllables) for _ in range(1_500)]
+    edited = [draw.choice(syllables) if draw.random() < 0.06 else s for s in base]
+
+    def numbered(pieces):
+        seen, found = Counter(), set()
+        for i, piece in enumerate(pieces):
+            ahead = pieces[i + 1 : i + 5]
+            pair = (piece, *ahead) if ahead and len(piece) == len(ahead[0]) == 1 else (piece, *ahead[:1])
+            found.add((pair, seen[pair]))
+            seen[pair] += 1
+        return found
+
+    a, b = numbered(base), numbered(edited)
+    shared = len(a & b) / len(a | b)
+    row = order_minhash(spark.createDataFrame([(0, "".join(base), "".join(edited))], "pair long, place string, text string"), ["pair"], ["place", "text"]).first()
+    assert row["pair"] == 0
+    assert abs(alike(row["place"], row["text"]) - shared**2) < 0.2
