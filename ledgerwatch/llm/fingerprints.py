@@ -1,14 +1,14 @@
 """Fingerprints of whole texts that stay alike when a text is edited, in column expressions only.
 
-One rule cuts every text into pieces of a few characters: a piece ends after each of the letters
-a, e, i, o, u and y, each digit and each character outside ASCII. So an edit changes only the pieces
-around it, and short texts and texts without white space have pieces enough to compare.
-
-Order MinHash: pairs of pieces (runs of characters, where these are single) are numbered by
-occurrence. Each component of the fingerprint has random orders of its own, takes the first pair
-in each of them, puts these in the order in which they stand in the text and hashes that
-tuple. Two fingerprints therefore agree in more components the more content the texts share in
-the same order.
+One rule cuts every text into overlapping pieces. A piece starts at the start of the text and after
+every mark, which is one of the letters a and e, a digit or a character outside the Latin alphabet.
+It has four characters and what follows up to the next mark. So an edit changes only the pieces
+that hold it, and short texts and texts without white space have pieces enough to compare.
+
+Order MinHash: the pieces are numbered by occurrence. Each component of the fingerprint has two
+random orders of its own, takes the first piece in each of them, puts these two in the order in
+which they stand in the text and hashes that pair. Two fingerprints therefore agree in more
+components the more content the texts share in the same order.
 """
 
 from __future__ import annotations
@@ -18,26 +18,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Components of a fingerprint, and pairs per component.
-COMPONENTS, TUPLE = 32, 2
-#: A pair's place in its text takes the low bits of its packed hash; no string is longer than this allows.
+COMPONENTS = 32
+#: A piece's place in its text takes the low bits of its packed hash; no string is longer than this allows.
 _PLACE_BITS = 31
-_PLACE = (1 << _PLACE_BITS) - 1
-#: Single characters hashed together.
-_RUN = 5
-#: Where a piece ends, but not within a character that takes two UTF-16 units.
-_END = r"(?<=[aeiouyAEIOUY0-9\u0080-\uFFFF])(?![\uDC00-\uDFFF])"
+_MARK = r"aeAE0-9\u0250-\uFFFF"
+#: Finds each start, but not within a character that takes two UTF-16 units, and captures the piece.
+_PIECE = rf"(?s)(?:^|(?<=[{_MARK}]))(?![\uDC00-\uDFFF])(?=(.{{1,4}}[^{_MARK}]*[{_MARK}]?))"
 
 
-def _pairs(pieces: str, number: int) -> Column:
-    """The hashes of each piece with the next one, or next few characters, and their places."""
-    after = lambda i, n: F.get(F.col(pieces), i + n)
-
-    def pair(w: Column, i: Column) -> Column:
-        single = (F.char_length(w) == 1) & (F.char_length(after(i, 1)) == 1)
-        return F.when(single, F.xxhash64(w, *[after(i, n) for n in range(1, _RUN)])).otherwise(F.xxhash64(w, after(i, 1)))
-
-    return F.transform(pieces, lambda w, i: F.struct(F.lit(number).alias("text"), pair(w, i).alias("pair"), i.alias("place")))
+def _pieces(text: Column) -> Column:
+    found = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(1))
+    return F.when(F.length(text) > 0, found).otherwise(F.array(F.lit("")))
 
 
 def order_minhash(df: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
@@ -49,18 +40,24 @@ def order_minhash(df: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> D
     processed by the task that has its keys.
     """
     names = [f"_key{n}" for n in range(len(keys))]
-    pieces = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], *[F.split(F.coalesce(t, F.lit("")), _END).alias(f"_{n}") for n, t in enumerate(texts)])
-    pairs = F.flatten(F.array(*[_pairs(f"_{n}", n) for n in range(len(texts))]))
-    # adding the number of earlier equal pairs makes each occurrence a thing of its own; the
+    rows = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.explode(F.array(*[F.struct(F.lit(n).alias("text"), _pieces(F.coalesce(t, F.lit(""))).alias("pieces")) for n, t in enumerate(texts)])).alias("t"))
+    pieces = rows.select(*names, "t.text", F.posexplode("t.pieces").alias("place", "piece")).select(*names, "text", "place", F.xxhash64("piece").alias("piece"))
+    # adding the number of earlier equal pieces makes each occurrence a thing of its own; the
     # hash comes first, as it decides nearly every comparison of the sort
-    occurrence = F.dense_rank().over(Window.partitionBy("pair", "text", *names).orderBy("place"))
-    hashed = pieces.select(*names, F.explode(pairs).alias("p")).select(*names, "p.*").select(*names, "text", "place", F.xxhash64("pair", occurrence).alias("h"))
-    packed = lambda order: F.shiftleft(F.xxhash64("h", F.lit(order)).bitwiseAND(F.lit(0xFFFFFFFF)), _PLACE_BITS).bitwiseOR(F.col("place").cast("long"))
-    firsts = hashed.groupBy(*names, "text").agg(*[F.min(packed(order)).alias(f"_{order}") for order in range(COMPONENTS * TUPLE)])
+    occurrence = F.dense_rank().over(Window.partitionBy("piece", "text", *names).orderBy("place"))
+    hashed = pieces.select(*names, "text", F.col("place").cast("long").alias("place"), F.xxhash64("piece", occurrence).alias("h"))
+    # the halves of one hash are the piece's ranks in the two orders of a component
+    mixed = hashed.select(*names, "text", "place", *[F.xxhash64(F.col("h").bitwiseXOR(F.lit(n))).alias(f"_{n}") for n in range(COMPONENTS)])
+    first = lambda rank: F.min(F.shiftleft(rank, _PLACE_BITS).bitwiseOR(F.col("place")))
+    firsts = mixed.groupBy(*names, "text").agg(
+        *[first(F.shiftrightunsigned(f"_{n}", 32)).alias(f"_a{n}") for n in range(COMPONENTS)],
+        *[first(F.col(f"_{n}").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"_b{n}") for n in range(COMPONENTS)],
+    )
 
     def component(n: int) -> Column:
-        chosen = F.array(*[F.struct(F.col(f"_{order}").bitwiseAND(F.lit(_PLACE)).alias("place"), F.shiftright(f"_{order}", _PLACE_BITS).alias("hash")) for order in range(n * TUPLE, (n + 1) * TUPLE)])
-        return F.hash(F.transform(F.array_sort(chosen), lambda c: c.hash))
+        place = lambda c: F.col(c).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+        a, b = F.shiftright(f"_a{n}", _PLACE_BITS), F.shiftright(f"_b{n}", _PLACE_BITS)
+        return F.when(place(f"_a{n}") <= place(f"_b{n}"), F.hash(a, b, F.lit(0))).otherwise(F.hash(a, b, F.lit(1)))
 
     prints = firsts.select(*names, "text", F.array(*[component(n) for n in range(COMPONENTS)]).alias("print"))
     rows = prints.groupBy(*names).agg(*[F.max(F.when(F.col("text") == n, F.col("print"))).alias(f"_{n}") for n in range(len(texts))])

@@ -53,23 +53,27 @@ def test_short_and_unspaced_texts_stay_alike_when_edited(spark):
     assert alike(p[0], p[2]) == 0 and alike(p[0], p[3]) == 0 and alike(p[5], p[7]) < 0.15
 
 
-def test_likeness_estimates_the_shared_pairs_of_pieces(spark):
-    """Compares with the pairs that plain Python finds; both first pairs must be shared for a component to agree."""
+def test_likeness_estimates_the_shared_pieces(spark):
+    """Compares with the pieces that plain Python finds; both first pieces must be shared for a component to agree."""
     draw = random.Random(8)
-    syllables = ["ta", "re", "mo", "lle", "ndo", "sta", "7", "é", "bre", "chto"]
-    base = [draw.choice(syllables) for _ in range(1_500)]
-    edited = [draw.choice(syllables) if draw.random() < 0.06 else s for s in base]
+    syllables = ["ta", "re", "mo", "lle", "ndo", "sta", "7", "é", "br", "chto", " ", "\U00020000"]
+    base = [draw.choice(syllables) for _ in range(3_000)]
+    edited = [draw.choice(syllables) if draw.random() < 0.04 else s for s in base]
+    mark = lambda c: c in "aeAE0123456789" or c >= "\u0250"
 
-    def numbered(pieces):
+    def numbered(text):
         seen, found = Counter(), set()
-        for i, piece in enumerate(pieces):
-            ahead = pieces[i + 1 : i + 5]
-            pair = (piece, *ahead) if ahead and len(piece) == len(ahead[0]) == 1 else (piece, *ahead[:1])
-            found.add((pair, seen[pair]))
-            seen[pair] += 1
+        for i in range(len(text)):
+            if i == 0 or mark(text[i - 1]):
+                end = i + 4
+                while end < len(text) and not mark(text[end]):
+                    end += 1
+                piece = text[i : end + 1]
+                found.add((piece, seen[piece]))
+                seen[piece] += 1
         return found
 
-    a, b = numbered(base), numbered(edited)
+    a, b = numbered("".join(base)), numbered("".join(edited))
     shared = len(a & b) / len(a | b)
     row = order_minhash(spark.createDataFrame([(0, "".join(base), "".join(edited))], "pair long, place string, text string"), ["pair"], ["place", "text"]).first()
     assert row["pair"] == 0
