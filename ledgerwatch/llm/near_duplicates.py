@@ -228,12 +228,21 @@ def document_groups_job(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates: that with the smallest id.
 
-    Rows without a doc_id or without words stay. Of rows with the same doc_id one stays.
+    Rows without a doc_id or without words stay. Rows with the same doc_id are documents of
+    their own if their texts differ; of those that also have the same text one stays.
     """
+    if not documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return _without_near_duplicate_texts(documents, words, percent)
     groups = store(similar_groups(documents, words, percent), "groups")
-    spare = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-    kept = documents.join(small_side(spare, spare.count()), "doc_id", "left_anti").select(*documents.columns)
-    if repeated.isEmpty():
-        return kept
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id is null"))
+    spare = groups.filter("doc_id <> component_id").select("doc_id")
+    return documents.join(small_side(spare, spare.count()), "doc_id", "left_anti").select(*documents.columns)
+
+
+def _without_near_duplicate_texts(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The same for documents whose ids repeat: each pair of doc_id and text is a document."""
+    rows = documents.select(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key"), F.struct("*").alias("row"))
+    texts = rows.filter("key is not null").dropDuplicates(["key"])
+    groups = similar_groups(texts.select(F.col("key").alias("doc_id"), "row.text"), words, percent).select(F.col("doc_id").alias("key"), "component_id")
+    named = groups.join(texts.select("key", "row.doc_id"), "key")
+    first = store(named.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("key")).select("key"), "groups")
+    return texts.join(first, "key", "left_semi").unionByName(rows.filter("key is null")).select("row.*")

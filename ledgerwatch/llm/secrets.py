@@ -200,8 +200,8 @@ def redact_secrets(documents: DataFrame, forest: RandomForestClassificationModel
     secrets = (
         score_candidates(find_candidates(documents.withColumn("doc_id", key)), forest)
         .filter("probability >= 0.5")
-        .groupBy(F.col("doc_id").alias("_text"))
-        .agg(F.sort_array(F.collect_set(F.struct(F.char_length("candidate").alias("n"), "candidate")), asc=False).alias("_found"))
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.sort_array(F.collect_set(F.struct(F.char_length("candidate").alias("n"), "candidate")), asc=False).alias("found"))
     )
     secrets = store(secrets, "secrets")
 
@@ -210,9 +210,8 @@ def redact_secrets(documents: DataFrame, forest: RandomForestClassificationModel
         literal = F.concat(F.lit(r"\Q"), F.replace(s.candidate, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
         return F.when(s.n >= 16, literal).otherwise(F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal, F.lit(r"(?![\p{L}\p{N}])")))
 
-    clean = F.regexp_replace("text", F.array_join(F.transform("_found", pattern), "|"), F.lit(MASK))
-    changed = {"text": F.when(F.col("_found").isNull(), F.col("text")).otherwise(clean)}
-    out = documents.withColumn("_text", key).join(small_side(secrets, secrets.count()), "_text", "left").withColumns(changed)
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    return out.select(*documents.columns)
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).join(small_side(secrets, secrets.count()), "key", "left")
+    clean = F.regexp_replace("row.text", F.array_join(F.transform("found", pattern), "|"), F.lit(MASK))
+    changed = {"text": clean, "n_chars": F.char_length(clean).cast("long")}
+    masked = lambda c: F.when(F.col("found").isNotNull(), changed[c]).otherwise(F.col("row")[c]) if c in changed else F.col("row")[c]
+    return rows.select(*[masked(c).alias(c) for c in documents.columns])

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.llm import near_duplicates
 from ledgerwatch.llm.near_duplicates import most_different, similar_groups, sketch_blocks, without_near_duplicates
@@ -94,6 +95,17 @@ def test_filter_keeps_one_row_of_each_group(spark):
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_do_not_hide_other_texts(spark):
+    copy = " ".join(map(str, range(50)))
+    rows = [(7, "one text"), (7, "quite another text"), (7, "one text"), (7, copy), (3, copy + " end"), (3, None), (3, None), (None, copy)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("k"))
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.select("doc_id", "text").collect())) == sorted(
+        map(str, spark.createDataFrame([rows[0], rows[1], rows[4], rows[5], rows[7]], "doc_id long, text string").collect())
+    )
+
+
 def test_small_sets_meet_only_if_similar():
     """Random sets of 6 to 11 shingles share no key; a set shares one with itself less a shingle."""
     draw = np.random.default_rng(8)

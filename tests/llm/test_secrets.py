@@ -73,6 +73,16 @@ def test_masks_short_and_broken_values_after_credential_words(spark, forest):
         assert got[i] == (masked or text)
 
 
+def test_keeps_columns_of_any_name(spark, forest):
+    docs = odd.documents(spark, ["password=Summer2024! today", "", None])  # made-up credential
+    docs = docs.selectExpr("*", "'a' as key", "'b' as found", "'c' as row", "'d' as probability")
+    got = redact_secrets(docs, forest)
+    assert got.columns == docs.columns
+    assert {tuple(r)[5:] for r in got.collect()} == {("a", "b", "c", "d")}
+    first = got.filter("doc_id = 0").first()
+    assert first["n_chars"] == len(first["text"]) == len(f"password={MASK} today")
+
+
 def test_proposes_whatever_follows_a_credential_word(spark):
     # made-up credentials
     docs = odd.documents(spark, ["the secret key is ab. pwd:c token='d e!' password=\"\" api_key=f&user=g <token>h</token>"])
