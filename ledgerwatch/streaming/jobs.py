@@ -26,6 +26,7 @@ from ledgerwatch.functions.columns import AMOUNT_DECIMAL, utc_date
 from ledgerwatch.operators.rules import static_rules
 from ledgerwatch.operators.timeline import Trailing, user_timeline
 from ledgerwatch.plans import enrich, ingest, sequences
+from ledgerwatch.plans.card_testing import card_testing_alerts
 from ledgerwatch.plans.jobs import TRANSACTIONS_TABLE, stored_transactions
 from ledgerwatch.sources.schemas import (
     ENRICHED_COLUMNS,
@@ -338,6 +339,22 @@ def stream_success_after_decline_job(spark: SparkSession, folder: str) -> DataFr
     return _run_history_job(spark, folder, "stream_success_after_decline", narrow, sequences.success_after_decline)
 
 
+def stream_card_testing_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for larger payments that follow several tiny ones of the same card within a day.
+
+    The history is kept per card: its id takes the place of the user's. A late tiny payment
+    raises the counts of, or new alerts for, the payments that followed it.
+    """
+    cards = RawTables(spark, folder).card_messages().filter("card_id is not null").select("transaction_id", F.col("card_id").alias("user_id")).distinct()
+    payments = feed_stream(spark, folder, "transactions").filter("transactions_type = 'CARD_PAYMENT'").select("transaction_id", "created_date", "amount_usd")
+
+    def alerts(history: DataFrame) -> DataFrame:
+        return card_testing_alerts(history.withColumnRenamed("user_id", "card_id")).withColumnRenamed("card_id", "user_id")
+
+    found = _run_history_job(spark, folder, "stream_card_testing_alerts", payments.join(cards, "transaction_id"), alerts, horizon_days=1)
+    return found.select("transaction_id", F.col("user_id").alias("card_id"), "created_date", "amount_usd", "small_payments")
+
+
 # --- state updates and labels ---------------------------------------------------------
 
 STREAM_WINNERS = "stream_state_winners"
@@ -442,6 +459,7 @@ __all__ = [
     "stream_decline_velocity_alerts_job",
     "stream_atm_velocity_alerts_job",
     "stream_success_after_decline_job",
+    "stream_card_testing_alerts_job",
     "stream_apply_state_updates_job",
     "stream_label_join_job",
     "decline_velocity_alerts",
