@@ -38,12 +38,12 @@ def enrich_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Each transaction joined to every user row with its user_id, or once with NULL user
     columns when the user is NULL or unknown; a user listed twice doubles its rows.
 
-    The join strategy is left to Spark: users grow with the data, so it broadcasts them only
-    when their measured size is under the broadcast threshold, and adaptive execution splits
-    the partition of a very busy user.
+    Users grow with the data, so both sides are dealt by user. A task then holds its users in
+    memory and reads the transactions as a stream; sorting them instead would take memory for all
+    transactions of a very busy user.
     """
     tx = transactions.select(*TRANSACTION_COLUMNS)
-    joined = tx.join(_user_attributes(users), on="user_id", how="left")
+    joined = tx.join(_user_attributes(users).hint("shuffle_hash"), on="user_id", how="left")
     return joined.select(*ENRICHED_COLUMNS)
 
 
