@@ -138,3 +138,15 @@ def test_busy_user_is_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(per_partition) > 1
     assert max(r["count"] for r in per_partition) < 2000
+
+
+def test_frequency_counts_sum_up_a_quiet_user_in_few_buckets(spark, monkeypatch):
+    """Every bucket adds a summary to the shuffle, so an hour each would be one for each record."""
+    from ledgerwatch.plans import sequences
+
+    used = []
+    monkeypatch.setattr(sequences, "user_timeline", lambda *a, **k: used.append(k.get("bucket_seconds", 3600)) or user_timeline(*a, **k))
+    rows = spark.sql("select 1L user_id, timestamp_seconds(id * 43200) created_date, id transaction_id, 'COMPLETED' transactions_state from range(40)")
+    got = {r["transaction_id"]: (r["txn_1h"], r["txn_24h"], r["txn_7d"], r["txn_30d"], r["seconds_since_previous"]) for r in sequences.frequency_features(rows).collect()}
+    assert got == {i: (1, min(i + 1, 3), min(i + 1, 15), i + 1, 43200.0 if i else None) for i in range(40)}
+    assert used[0] >= 7 * 86_400
