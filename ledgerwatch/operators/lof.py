@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerwatch.sources.scratch import store
+
 MIN_MEAN_REACH = 0.01
 
 # The grouped pandas functions below run in Python workers, which need not have this
@@ -80,17 +82,21 @@ def local_outlier_factor(
 ) -> DataFrame:
     """Add ``output``: the LOF of ``value`` among the rows of the same ``group``.
 
-    Groups with at most ``k`` rows get NULL. Rows with a NULL group or value get NULL.
+    Groups with at most ``k`` rows get NULL. Rows with a NULL group or value get NULL. The rows
+    and what is ranked are stored, as several steps read them.
     """
     halo = 3 * k + 3
+    df = store(df, "lof-rows")
     points = (
         df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count("*").alias("_mult"))
         .withColumn("_bucket", F.floor(F.col(value)).cast("long"))
     )
-    sizes = points.groupBy(group).agg(F.sum("_mult").alias("_group_rows"))
-    buckets = points.groupBy(group, "_bucket").agg(F.count("*").alias("_values"))
+    points = store(points, "lof-points")
+    buckets = points.groupBy(group, "_bucket").agg(F.count("*").alias("_values"), F.sum("_mult").alias("_rows"))
+    # a group of at most k rows has no neighbourhood to score
+    buckets = buckets.withColumn("_group_rows", F.sum("_rows").over(Window.partitionBy(group))).filter(F.col("_group_rows") > k)
     buckets = buckets.withColumn(
         "_before",
         F.coalesce(
@@ -121,6 +127,7 @@ def local_outlier_factor(
         .filter(keep)
         .select(group, value, "_mult", "_rank", "_p._block", "_p._own")
     )
+    placed = store(placed, "lof-blocks")
     value_type = df.schema[value].dataType
     group_type = df.schema[group].dataType
     result_schema = T.StructType(
@@ -161,7 +168,5 @@ def local_outlier_factor(
         return pd.DataFrame({group: frame[group].to_numpy()[own], value: frame[value].to_numpy()[own], output: lof[own]})
 
     scored = binned.groupBy("_shard", "_bin").applyInPandas(score, schema=result_schema)
-    scored = scored.join(sizes, on=group).withColumn(
-        output, F.when((F.col("_group_rows") > k) & ~F.isnan(F.col(output)), F.col(output))
-    ).drop("_group_rows")
+    scored = scored.withColumn(output, F.when(~F.isnan(F.col(output)), F.col(output)))
     return df.join(scored, on=[group, value], how="left")
