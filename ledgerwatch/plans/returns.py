@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.columns import AMOUNT_DECIMAL, MICROS_PER_DAY, utc_date
 from ledgerwatch.operators.rules import RULE_INPUT_COLUMNS, screening_features
-from ledgerwatch.operators.timeline import Running, user_timeline
+from ledgerwatch.operators.timeline import WEEK_BUCKET_SECONDS, Running, user_timeline
 from ledgerwatch.plans import ingest, jobs
 from ledgerwatch.plans.enrich import alpha2_lookup
 from ledgerwatch.plans.ingest import APPLY_STATE_UPDATES_SQL, RESOLVED_FRAUD_LABELS_SQL
 from ledgerwatch.plans.screening import RULES
 from ledgerwatch.plans.verdicts import FRAUD_LABEL_HISTORY_SQL, fraud_label_history
+from ledgerwatch.sources.scratch import store
 from ledgerwatch.sources.tables import RawTables
 
 _SPLITS = ["transactions_type", "ea_cardholderpresence", "area"]
@@ -143,9 +144,10 @@ def known_fraud_features(clean: DataFrame, transactions: DataFrame, messages: Da
     Every period in which a verdict of fraud held raises the count of its user, card and terminal
     by one at its start and lowers it at its end. A running count over these steps and the
     transactions, balanced over busy users and terminals, gives what was known at any moment.
+    The rows are stored after each count, since a timeline reads them twice.
     """
     message = messages.groupBy("transaction_id").agg(F.min(F.struct("card_id", "terminal_id")).alias("m")).select("transaction_id", "m.*")
-    periods = history.filter("fraud_flag = 1").select("transaction_id", "valid_from", "valid_to")
+    periods = store(history.filter("fraud_flag = 1").select("transaction_id", "valid_from", "valid_to"), "fraud-periods")
     own = periods.select(F.col("transaction_id").alias("_id"), "valid_from", "valid_to")
     holds = (F.col("transaction_id") == F.col("_id")) & (F.col("valid_from") <= F.col("created_date")) & (F.col("valid_to").isNull() | (F.col("created_date") < F.col("valid_to")))
     rows = clean.select("transaction_id", "user_id", "created_date").join(message, "transaction_id", "left").join(own, holds, "left")
@@ -153,11 +155,20 @@ def known_fraud_features(clean: DataFrame, transactions: DataFrame, messages: Da
     for key, links in (("user_id", transactions), ("card_id", messages), ("terminal_id", messages)):
         name = key.replace("_id", "_frauds")
         ends = F.array(F.struct(F.col("valid_from").alias("created_date"), F.lit(1).alias("_step")), F.struct(F.col("valid_to").alias("created_date"), F.lit(-1).alias("_step")))
-        steps = links.filter(F.col(key).isNotNull()).select("transaction_id", key).distinct().join(periods, "transaction_id").select(key, F.inline(ends)).filter("created_date is not null")
-        both = rows.withColumn("_step", F.lit(0)).withColumn("_turn", F.lit(1)).unionByName(steps.withColumn("_turn", F.lit(0)), allowMissingColumns=True)
-        counted = user_timeline(both, user=key, order=("created_date", "_turn"), running=[Running("_up", F.col("_step") == 1), Running("_down", F.col("_step") == -1)])
-        known = F.when(F.col(key).isNotNull(), F.col("_up") - F.col("_down") - F.col("_own")).cast("long")
-        rows = counted.filter("_turn = 1").select(*rows.columns, known.alias(name))
+        steps = links.filter(F.col(key).isNotNull()).select("transaction_id", key).join(periods, "transaction_id").distinct().select(key, F.inline(ends)).filter("created_date is not null")
+        rows = store(rows, "known-frauds")
+        both = rows.filter(F.col(key).isNotNull()).withColumn("_step", F.lit(0)).unionByName(steps, allowMissingColumns=True)
+        # a step has no row of its own and sorts before the transactions of its moment
+        counted = user_timeline(
+            both,
+            user=key,
+            order=("created_date", "_own"),
+            running=[Running("_up", F.col("_step") == 1), Running("_down", F.col("_step") == -1)],
+            bucket_seconds=WEEK_BUCKET_SECONDS,
+        )
+        known = (F.col("_up") - F.col("_down") - F.col("_own")).cast("long")
+        unknown = rows.filter(F.col(key).isNull()).withColumn(name, F.lit(None).cast("long"))
+        rows = counted.filter("_step = 0").select(*rows.columns, known.alias(name)).unionByName(unknown)
     return rows.drop("_own").select("transaction_id", "user_id", "card_id", "terminal_id", "created_date", "user_frauds", "card_frauds", "terminal_frauds")
 
 

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.plans import returns
+from ledgerwatch.plans.ingest import ingest_transactions
 from ledgerwatch.plans.models import amount_lof
 from ledgerwatch.sources.schemas import TRANSACTION_SCHEMA
 
@@ -32,7 +34,34 @@ def counted(spark):
     return rows.mapInArrow(count, rows.schema), reads
 
 
+@pytest.fixture
+def messages(spark):
+    return spark.range(ROWS).selectExpr("id transaction_id", "id % 5 card_id", "id % 4 terminal_id", "id % 6 device_id")
+
+
+def verdicts(spark):
+    return spark.range(0, ROWS, 2).selectExpr(
+        "id transaction_id", "timestamp_seconds(id * 864000 + 1600000001) valid_from", "cast(null as timestamp) valid_to", "int(id % 4 = 0) fraud_flag"
+    )
+
+
 def test_outlier_factors_read_the_rows_once(counted):
     rows, reads = counted
     assert amount_lof(rows, k=4).filter("lof is not null").count() == ROWS
     assert reads.value == ROWS
+
+
+def test_known_frauds_read_the_clean_rows_once(spark, counted, messages):
+    rows, reads = counted
+    found = returns.known_fraud_features(rows, rows.sparkSession.createDataFrame(rows.collect(), rows.schema), messages, verdicts(spark))
+    before = reads.value
+    got = {r["transaction_id"]: (r["user_frauds"], r["card_frauds"], r["terminal_frauds"]) for r in found.collect()}
+    assert reads.value - before == 0 and before == 2 * ROWS
+    frauds = range(0, ROWS, 4)
+    assert got == {i: tuple(sum(f < i and f % n == i % n for f in frauds) for n in (3, 5, 4)) for i in range(ROWS)}
+
+
+def test_clean_rows_join_by_id_without_another_shuffle(spark, counted, messages):
+    clean = ingest_transactions(counted[0])[0]
+    plan = clean.join(messages.hint("merge"), "transaction_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
