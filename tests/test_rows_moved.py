@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.plans import returns
+from ledgerwatch.plans import cards, returns
 from ledgerwatch.plans.ingest import ingest_transactions
 from ledgerwatch.plans.models import amount_lof
 from ledgerwatch.sources.schemas import TRANSACTION_SCHEMA
@@ -61,6 +61,14 @@ def test_known_frauds_read_the_clean_rows_once(spark, counted, messages):
     assert got == {i: tuple(sum(f < i and f % n == i % n for f in frauds) for n in (3, 5, 4)) for i in range(ROWS)}
 
 
+def test_card_activity_sums_up_by_week_without_texts(spark, counted, messages, monkeypatch):
+    used, timeline = [], cards.user_timeline
+    monkeypatch.setattr(cards, "user_timeline", lambda df, **k: used.append((df.columns, k.get("bucket_seconds", 3600))) or timeline(df, **k))
+    assert cards.card_velocity_screen(counted[0], messages).count() == ROWS
+    assert len(used) == 2
+    assert all(seconds >= 7 * 86_400 and not {"transactions_type", "transactions_state", "amount_usd"} & set(columns) for columns, seconds in used)
+
+
 def test_clean_rows_join_by_id_without_another_shuffle(spark, counted, messages):
     clean = ingest_transactions(counted[0])[0]
     plan = clean.join(messages.hint("merge"), "transaction_id")._jdf.queryExecution().executedPlan().toString()
