@@ -15,6 +15,9 @@ from ledgerwatch.plans.verdicts import FRAUD_LABEL_HISTORY_SQL, fraud_label_hist
 from ledgerwatch.sources.scratch import store
 from ledgerwatch.sources.tables import RawTables
 
+#: What the counts over a user's other transactions read.
+COUNTED_COLUMNS = {"transaction_id", "user_id", "created_date", "transactions_type", "transactions_state", "ea_merchant_country"}
+
 
 def fraud_model_backtest(clean: DataFrame, users: DataFrame, history: DataFrame, labels: DataFrame, rounds: int = 20) -> DataFrame:
     """For each quarter, train on the verdicts known at its start and test on its transactions.
@@ -22,13 +25,17 @@ def fraud_model_backtest(clean: DataFrame, users: DataFrame, history: DataFrame,
     ``history`` tells which verdict was known when, ``labels`` what finally proved right. Each
     quarter with reviewed transactions gives one row. The area under the ROC curve is NULL if
     the training or the test rows are all fraud or all clean. Features are computed and stored
-    once, for users with a reviewed transaction; each fit then only filters them.
+    once, for users with a reviewed transaction; each fit then only filters them. Their other
+    transactions only count in these features, so the columns that no count reads are left out.
     """
     history, labels = store(history, "verdicts"), store(labels, "labels")
-    reviewed = clean.join(history.select("transaction_id").unionByName(labels.select("transaction_id")), "transaction_id", "left_semi")
-    owners = reviewed.select(F.col("user_id").alias("owner")).distinct()
-    rows = model_features(clean.join(owners, F.col("user_id").eqNullSafe(F.col("owner")), "left_semi"), users)
-    rows = rows.withColumn("quarter", F.trunc(utc_date("created_date"), "quarter"))
+    ids = history.select("transaction_id").unionByName(labels.select("transaction_id")).distinct().withColumn("reviewed", F.lit(True))
+    kept = [F.col(c) if c in COUNTED_COLUMNS else F.when(F.col("reviewed"), F.col(c)).alias(c) for c in clean.columns]
+    clean = store(clean.join(ids, "transaction_id", "left").select(*kept, "reviewed"), "marked-transactions")
+    owners = clean.filter("reviewed").select(F.col("user_id").alias("owner")).distinct()
+    theirs = store(clean.join(owners, F.col("user_id").eqNullSafe(F.col("owner")), "left_semi"), "reviewed-users")
+    rows = model_features(theirs, users).filter("reviewed").drop("reviewed")
+    rows = store(rows.withColumn("quarter", F.trunc(utc_date("created_date"), "quarter")), "reviewed-features")
     label = F.col("fraud_flag").cast("double").alias("label")
     known = store(rows.join(history.select("transaction_id", "valid_from", "valid_to", label), "transaction_id"), "known-verdicts")
     final = store(rows.join(labels.select("transaction_id", label), "transaction_id"), "final-verdicts")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.plans import cards, returns
+from ledgerwatch.plans import backtest, cards, returns
 from ledgerwatch.plans.ingest import ingest_transactions
 from ledgerwatch.plans.models import amount_lof
 from ledgerwatch.sources.schemas import TRANSACTION_SCHEMA
@@ -61,6 +61,15 @@ def test_known_frauds_read_the_clean_rows_once(spark, counted, messages):
     assert got == {i: tuple(sum(f < i and f % n == i % n for f in frauds) for n in (3, 5, 4)) for i in range(ROWS)}
 
 
+def test_backtest_reads_the_clean_rows_once(spark, counted):
+    rows, reads = counted
+    users = spark.createDataFrame([], "user_id long, country string, plan string, birth_year int, created_date timestamp, user_settings_crypto_unlocked int")
+    history = verdicts(spark)
+    found = backtest.fraud_model_backtest(rows, users, history.filter("false"), history.select("transaction_id", "fraud_flag"))
+    assert found.agg(F.sum("test_rows")).first()[0] == ROWS // 2
+    assert reads.value == ROWS
+
+
 def test_card_activity_sums_up_by_week_without_texts(spark, counted, messages, monkeypatch):
     used, timeline = [], cards.user_timeline
     monkeypatch.setattr(cards, "user_timeline", lambda df, **k: used.append((df.columns, k.get("bucket_seconds", 3600))) or timeline(df, **k))
