@@ -5,7 +5,8 @@ suffixes are routed by their leading words, so that all that begin alike meet in
 a multikey three-way quicksort splits pointers to them by one word after the other: the suffixes
 that are equal in their first words form one partition, whose size is the number of times the
 phrase occurs. Partitions below the least count are abandoned, with everything inside them.
-Pairs of words are counted first, so that longer suffixes end where a pair is too rare.
+Pairs of words are counted first, so that suffixes end where a pair is too rare. For that, pairs are
+told apart by short hashes only, which take far less room than their words.
 
 A few words are so common that all their suffixes would burden one task. Such suffixes are
 routed by more leading words, up to the first less common one; the counts of phrases that
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import FILTER_BITS, read_table, slot, word_filter
+from ledgerwatch.llm.common import FILTER_BITS, read_table, slot, slot_filter, word_filter
 from ledgerwatch.sources.scratch import store
 
 #: Punctuation and line ends close a piece; a tab separates words like a space.
@@ -33,6 +34,8 @@ _PIECES = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 _COMMON_SHARE = 0.001
 #: Words read, and suffixes sorted, at once.
 _READ, _SORTED = 1 << 20, 1 << 19
+#: Word pairs are counted by hash, in parts of so many hashes. There is one hash for so many words of text.
+_PART_HASHES, _WORDS_A_HASH = 1 << 16, 4
 #: Parts into which the phrases of a language are dealt to find the best of each.
 _PARTS = 64
 
@@ -71,46 +74,89 @@ def _hash(lang: str, word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(_key(lang, word), seed=1)
 
 
-def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Slots of word pairs in a filter, from the hashes of their words."""
+def _pair_hashes(first: np.ndarray, second: np.ndarray, different: int) -> np.ndarray:
+    """Hashes of word pairs below ``different``, a power of two, from the hashes of their words."""
     mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(32)) % np.uint64(FILTER_BITS)
+    return (mixed >> np.uint64(32)) % np.uint64(different)
 
 
-def _pair_slot(key: bytes) -> int:
-    lang, _, pair = key.rpartition(b"\n")
-    first, second = (np.array([_hash(lang.decode(), word)], np.uint64) for word in pair.split(b" "))
-    return int(_pair_slots(first, second)[0])
+class _Numbers(dict):
+    """Numbers the words of one language; words that cannot be frequent get -1."""
 
+    def __init__(self, lang: str, frequent: np.ndarray, names: list, langs: list):
+        self.lang, self.frequent, self.names, self.langs = lang, frequent, names, langs
 
-def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, bytes]], depth: int, pairs: np.ndarray | None = None) -> DataFrame:
-    """Distinct suffixes of two to ``depth`` words, ended before the first word or pair that is surely infrequent.
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.names) if self.frequent[slot(_key(self.lang, word))] else -1
+        if number >= 0:
+            self.names.append(word)
+            self.langs.append(self.lang)
+        return number
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[list[int], list[bytes], list[str]]]:
+    """The texts as numbers of their words, -1 between pieces, and the words and languages that have these numbers."""
+    read, names, langs, numbers = [], [], [], {}
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if lang not in numbers:
+                numbers[lang] = _Numbers(lang, frequent, names, langs)
+            number = numbers[lang].__getitem__
+            for piece in pieces(text.as_py()):
+                read.extend(map(number, piece))
+                read.append(-1)
+            if len(read) > _READ:
+                yield read, names, langs
+                read, names, langs, numbers = [], [], [], {}
+    if names:
+        yield read, names, langs
 
-    Returns ``lang``, ``suffix`` (its words, joined by spaces), ``n`` (how many positions have
-    it), ``route`` (a hash of its leading words) and ``lead`` (how many of those are common).
-    """
 
-    class Numbers(dict):
-        """Numbers the words of one language; words that cannot be frequent get -1."""
+def _hashes(names: list[bytes], langs: list[str]) -> np.ndarray:
+    return np.fromiter(map(_hash, langs, names), np.uint64, len(names))
 
-        def __init__(self, lang: str, names: list, langs: list, commons: list):
-            self.lang, self.names, self.langs, self.commons = lang, names, langs, commons
 
-        def __missing__(self, word: bytes) -> int:
-            self[word] = number = len(self.names) if frequent[slot(_key(self.lang, word))] else -1
-            if number >= 0:
-                self.names.append(word)
-                self.langs.append(self.lang)
-                self.commons.append((self.lang, word) in common)
-            return number
+def _frequent_pairs(texts: DataFrame, frequent: np.ndarray, n_words: int, least: int) -> np.ndarray:
+    """A filter by ``_pair_hashes`` that has every pair of words that occurs ``least`` times, and few others.
 
-    def distinct(read: list[int], names: list, langs: list, commons: list) -> Iterator[pa.RecordBatch]:
-        words = np.array(read + [-1] * depth, np.int32)
-        hashes = np.fromiter((_hash(lang, name) for lang, name in zip(langs, names)), np.uint64, len(names))
+    Pairs with the same hash count as one. There are more hashes the more text there is.
+    """
+    parts = 1 << min(16, max(FILTER_BITS // _PART_HASHES, n_words // (_PART_HASHES * _WORDS_A_HASH)).bit_length())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for read, names, langs in _numbered(batches, frequent):
+            words, hashes = np.array([*read, -1], np.int32), _hashes(names, langs)
+            at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
+            found, times = np.unique(_pair_hashes(hashes[words[at]], hashes[words[at + 1]], parts * _PART_HASHES), return_counts=True)
+            part, start = np.unique(found // np.uint64(_PART_HASHES), return_index=True)
+            places, times = (found % np.uint64(_PART_HASHES)).astype(np.uint16), times.astype(np.uint32)
+            ends = [*start[1:].tolist(), len(found)]
+            columns = [pa.array([x[i:j].tobytes() for i, j in zip(start.tolist(), ends)], pa.binary()) for x in (places, times)]
+            yield pa.record_batch([pa.array(part.astype(np.int32)), *columns], ["part", "places", "times"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(_PART_HASHES, np.int64)
+        for places, times in zip(table.column("places"), table.column("times")):
+            total[np.frombuffer(places.as_py(), np.uint16)] += np.frombuffer(times.as_py(), np.uint32)
+        found = np.flatnonzero(total >= least) + table.column("part")[0].as_py() * _PART_HASHES
+        return pa.table({"slot": pa.array(found % FILTER_BITS, pa.int32())})
+
+    return slot_filter(texts.mapInArrow(count, "part int, places binary, times binary").groupBy("part").applyInArrow(add, "slot int"))
+
+
+def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, bytes]], depth: int, pairs: np.ndarray) -> DataFrame:
+    """Distinct suffixes of two to ``depth`` words, ended before the first word or pair that is surely infrequent.
+
+    Suffixes that begin alike share a row: ``lang``, ``suffixes`` (their words, joined by spaces),
+    ``n`` (how many positions have each), ``route`` (a hash of their leading words) and ``lead`` (how
+    many of those are common).
+    """
+
+    def distinct(read: list[int], names: list[bytes], langs: list[str]) -> Iterator[pa.RecordBatch]:
+        words, hashes = np.array(read + [-1] * depth, np.int32), _hashes(names, langs)
         follows = (words[:-1] >= 0) & (words[1:] >= 0)  # the next word continues a phrase
-        if pairs is not None:
-            at = np.flatnonzero(follows)
-            follows[at] = pairs[_pair_slots(hashes[words[at]], hashes[words[at + 1]])]
+        at = np.flatnonzero(follows)
+        follows[at] = pairs[_pair_hashes(hashes[words[at]], hashes[words[at + 1]], FILTER_BITS)]
         start = np.flatnonzero(follows[: len(read)])
         keys = np.stack([words[start + k] for k in range(depth)])
         for k in range(1, depth):
@@ -118,40 +164,31 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, common: set[tuple[str, byt
         keys = keys[:, np.lexsort(keys[::-1])]
         first = np.flatnonzero(np.append(keys.shape[1] > 0, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
         times, keys = np.diff(np.append(first, keys.shape[1])), keys[:, first]
-        is_common = np.array([*commons, False])
+        is_common = np.array([*(key in common for key in zip(langs, names)), False])
         lead = np.cumprod(is_common[keys], axis=0).sum(axis=0)
         route = np.zeros(keys.shape[1], np.uint64)
         for k in range(depth):
             inside = (keys[k] >= 0) & (k <= lead)
             route[inside] = (route[inside] ^ hashes[keys[k][inside]]) * np.uint64(0x9E3779B97F4A7C15)
         name, language = pa.array(names, pa.binary()).cast(pa.string()), pa.array(langs, pa.string())
-        for i in range(0, keys.shape[1], 50_000):
-            some = keys[:, i : i + 50_000]
-            columns = [name.take(pa.array(np.where(k < 0, 0, k), mask=k < 0)) for k in some]
+        starts = np.flatnonzero(np.append(len(route) > 0, route[1:] != route[:-1]))
+        for i in range(0, len(starts), 5_000):
+            rows = starts[i : i + 5_000]
+            end = starts[i + 5_000] if i + 5_000 < len(starts) else len(route)
+            columns = [name.take(pa.array(np.where(k < 0, 0, k), mask=k < 0)) for k in keys[:, rows[0] : end]]
             suffix = pc.binary_join_element_wise(*columns, " ", null_handling="skip")
-            part = slice(i, i + 50_000)
+            ends = pa.array(np.append(rows, end) - rows[0], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, x) for x in (suffix, pa.array(times[rows[0] : end], pa.int64()))]
             yield pa.record_batch(
-                [language.take(pa.array(some[0])), suffix, pa.array(times[part], pa.int64()), pa.array(route.view(np.int64)[part]), pa.array(lead[part], pa.int32())],
-                ["lang", "suffix", "n", "route", "lead"],
+                [language.take(pa.array(keys[0][rows])), *lists, pa.array(route[rows].view(np.int64)), pa.array(lead[rows], pa.int32())],
+                ["lang", "suffixes", "n", "route", "lead"],
             )
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, names, langs, commons, numbers = [], [], [], [], {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in numbers:
-                    numbers[lang] = Numbers(lang, names, langs, commons)
-                number = numbers[lang].__getitem__
-                for piece in pieces(text.as_py()):
-                    read.extend(map(number, piece))
-                    read.append(-1)
-                if len(read) > _READ:
-                    yield from distinct(read, names, langs, commons)
-                    read, names, langs, commons, numbers = [], [], [], [], {}
-        if names:
-            yield from distinct(read, names, langs, commons)
+        for numbered in _numbered(batches, frequent):
+            yield from distinct(*numbered)
 
-    return texts.mapInArrow(suffixes, "lang string, suffix string, n bigint, route bigint, lead int")
+    return texts.mapInArrow(suffixes, "lang string, suffixes array<string>, n array<bigint>, route bigint, lead int")
 
 
 def equal_partitions(keys: np.ndarray, weight: np.ndarray, lead: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -207,8 +244,10 @@ def _phrase_counts(suffixes: DataFrame, least: int, depth: int) -> DataFrame:
     def sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, split = [], 0, None
         for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
+            row = pc.list_parent_indices(batch.column("suffixes"))
+            each = [batch.column("suffixes").flatten(), batch.column("n").flatten(), *(batch.column(c).take(row) for c in ("lang", "route", "lead"))]
+            held.append(pa.record_batch(each, ["suffix", "n", "lang", "route", "lead"]))
+            rows += len(row)
             if rows >= _SORTED:
                 table = pa.Table.from_batches(held)
                 route = table.column("route").to_numpy()
@@ -243,8 +282,7 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     every = totals.agg(F.sum("n")).first()[0] or 0
     common = {(r["lang"], r["word"].encode()) for r in frequent.filter(F.col("f") >= max(every * _COMMON_SHARE, 1)).collect()}
     known = word_filter(frequent.select(F.concat("lang", F.lit("\n"), "word")))
-    pairs = store(_phrase_counts(_suffixes(texts, known, common, 2), least, 2), "pairs")
-    pairs = word_filter(pairs.select(F.concat("lang", F.lit("\n"), "phrase")), _pair_slot)
+    pairs = _frequent_pairs(texts, known, every, least)
     phrases = store(_phrase_counts(_suffixes(texts, known, common, longest, pairs), least, longest), "phrases")
 
     parts = phrases.select("lang", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("w"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +39,26 @@ def slot(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % FILTER_BITS
 
 
-def word_filter(words: DataFrame, slot: Callable[[bytes], int] = slot) -> np.ndarray:
+def slot_filter(slots: DataFrame) -> np.ndarray:
+    """One truth value per slot: whether ``slots`` (column ``slot``) has it.
+
+    However many rows there are, it has the same size, and the driver receives at most one number
+    per 64 slots.
+    """
+    filled = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) as bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
+    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
+
+
+def word_filter(words: DataFrame) -> np.ndarray:
     """One truth value per ``slot``: whether any of ``words`` (its first column) has that slot.
 
-    Tasks drop most other words with it. However many words there are, it has the same size, and
-    the driver receives at most one number per 64 slots.
+    Tasks drop most other words with it.
     """
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([pa.array([slot(w.encode()) for w in batch.column(0).to_pylist()], pa.int32())], ["slot"])
 
-    filled = words.mapInArrow(slots, "slot int").groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) as bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
-    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
+    return slot_filter(words.mapInArrow(slots, "slot int"))

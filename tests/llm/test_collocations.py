@@ -73,3 +73,13 @@ def test_documents_of_the_smallest_delivery(spark):
     docs = odd.sample(spark, "documents")
     rows = [(r["lang"], r["text"]) for r in docs.collect()]
     assert {tuple(r) for r in strongest(docs, least=20).collect()} == expected(rows, 20, 2000)
+
+
+def test_rare_pairs_are_counted_by_short_hashes(spark, monkeypatch):
+    """Texts of rare pairs move no words: only suffixes of frequent pairs are routed."""
+    routed, counts = [], collocations._phrase_counts
+    monkeypatch.setattr(collocations, "_phrase_counts", lambda suffixes, *a: routed.append(suffixes.count()) or counts(suffixes, *a))
+    draw = random.Random(3)
+    texts = [("en", "very often . " + " ".join(f"w{draw.randrange(200)}" for _ in range(50))) for _ in range(400)]
+    assert found(spark, texts, 50, 10) == expected(texts, 50, 10)
+    assert 0 < sum(routed) < 100
