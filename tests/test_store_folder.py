@@ -18,6 +18,12 @@ def test_a_cluster_without_a_warehouse_stores_in_its_shared_folder():
     assert store_base(session("yarn", spark_checkpoint_dir="hdfs://name/kept")) == "hdfs://name/kept/ledgerwatch-tables"
 
 
+def test_a_checkpoint_folder_set_on_the_context_counts_as_shared():
+    cluster = session("spark://host:7077")
+    cluster.sparkContext.getCheckpointDir = lambda: "hdfs://name/kept/1f2e"
+    assert store_base(cluster) == "hdfs://name/kept/1f2e/ledgerwatch-tables"
+
+
 def test_set_folders_come_first():
     own = {"spark_checkpoint_dir": "/shared", "spark_sql_warehouse_dir": "s3://bank/tables"}
     assert store_base(session("yarn", **own)) == "s3://bank/tables/ledgerwatch"
