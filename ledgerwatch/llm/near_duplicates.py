@@ -4,13 +4,16 @@ Every shingle of a text flips one bit of a long sketch, so two sketches differ i
 many bits as the sets differ in shingles. For a given similarity and size that difference is
 bounded by some d. The sketch is cut into more than d blocks; two similar texts then agree in
 some whole block. Blocks are compared by equality joins within a band of similar sizes, and
-of all blocks each text uses only its d + 1 fullest ones, because texts that agree somewhere
-also agree in one of those. Candidates are then verified on their exact shingle sets.
+of all blocks each text uses only the first d + 1 in an order that holds for all texts: at most d
+differ, so the first one that agrees is among those. Rare blocks come first, then full ones, so
+that a passage many texts quote does not bring them together. Candidates are then verified on
+their exact shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from ledgerwatch.sources.scratch import store
 #: One verification task compares groups of up to twice this many shingles.
 _PART_SHINGLES = 1 << 21
 _POSITION_BITS = 44
+#: One document in so many is read to learn which blocks are common, and so many blocks are kept.
+#: This only decides the order in which blocks are used, never which texts are compared or linked.
+_ORDER_SAMPLE, _COMMON_BLOCKS = 10, 1 << 18
 
 SKETCH_SCHEMA = "doc_id bigint, set_id binary, n_shingles bigint, blocks array<bigint>"
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("set_id", pa.binary()), ("n_shingles", pa.int64()), ("blocks", pa.list_(pa.int64()))])
@@ -59,24 +65,32 @@ def most_different(size: int, percent: int) -> int:
     return size * (100 - percent) // percent
 
 
-def sketch_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the sketch blocks by which a set finds its similar sets.
+@dataclass(frozen=True)
+class CommonBlocks:
+    """Sorted keys of blocks that many texts have, and how often each was seen."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def times(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+NONE_COMMON = CommonBlocks(np.empty(0, np.int64), np.empty(0, np.int64))
+
+
+def band_blocks(grams: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each size band of a set, the keys of all its sketch blocks and the number of bits in each.
 
     Band k holds sizes from 2^k up to those still similar to sizes below 2^(k+1), so that
-    two similar sets always share a band. A set that may not differ at all needs no keys:
-    equal sets are found by their ``set_id``. Small sets that differ in one shingle only need no
-    blocks, which would be too empty to tell them apart: one of the two is the other without that
-    shingle, so they meet by the parity of a whole set and of the set without each shingle.
+    two similar sets always share a band.
     """
     size = len(grams)
-    allowed = most_different(size, percent)
-    small = np.empty(0, np.int64)
-    if most_different(size - 1, percent) <= 1 <= allowed:
-        bits = _mix(grams)
-        whole = np.bitwise_xor.reduce(bits)
-        small = _mix(np.append(whole, whole ^ bits)).view(np.int64)
-    if allowed <= 1:
-        return small
+    if most_different(size, percent) <= 1:
+        return []
     band = size.bit_length() - 1
     bands = [band] + [band - 1] * (size * percent <= ((1 << band) - 1) * 100)
     position = grams >> np.uint64(64 - _POSITION_BITS)
@@ -84,7 +98,7 @@ def sketch_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
         position, times = np.unique(position, return_counts=True)
         position = position[times % 2 == 1]
     bits = _mix(position)
-    keys = []
+    found = []
     for k in bands:
         largest = ((1 << (k + 1)) - 1) * 100 // percent
         count = (most_different(largest, percent) + 1) * 6 // 5 + 1
@@ -95,19 +109,56 @@ def sketch_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
             starts = np.flatnonzero(np.diff(block, prepend=-1))
             content[block[starts]] = np.bitwise_xor.reduceat(bits, starts)
         key = _mix(content ^ _mix(np.arange(count, dtype=np.uint64) + np.uint64((k + 1) << 40)))
-        keys.append(key[np.lexsort((key, -filled))[: allowed + 1]])
-    return np.concatenate([small, np.concatenate(keys).view(np.int64)])
+        found.append((key.view(np.int64), filled))
+    return found
+
+
+def sketch_blocks(grams: np.ndarray, percent: int, common: CommonBlocks = NONE_COMMON) -> np.ndarray:
+    """Keys of the sketch blocks by which a set finds its similar sets.
+
+    All sets must be given the same ``common`` blocks. A set that may not differ at all needs no keys:
+    equal sets are found by their ``set_id``. Small sets that differ in one shingle only need no
+    blocks, which would be too empty to tell them apart: one of the two is the other without that
+    shingle, so they meet by the parity of a whole set and of the set without each shingle.
+    """
+    size = len(grams)
+    allowed = most_different(size, percent)
+    small = np.empty(0, np.int64)
+    if most_different(size - 1, percent) <= 1 <= allowed:
+        bits = _mix(grams)
+        whole = np.bitwise_xor.reduce(bits)
+        small = _mix(np.append(whole, whole ^ bits)).view(np.int64)
+    chosen = [key[np.lexsort((key, -filled, common.times(key)))[: allowed + 1]] for key, filled in band_blocks(grams, percent)]
+    return np.concatenate([small, *chosen])
+
+
+def common_blocks(documents: DataFrame, words: int, percent: int) -> CommonBlocks:
+    """Blocks that occur more than once in a part of the documents, chosen by hash."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                for keys, _ in band_blocks(shingles(text.as_py(), words), percent):
+                    yield pa.record_batch([pa.array(keys)], ["block"])
+
+    part = documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_ORDER_SAMPLE)) == 0).select("text")
+    counts = part.mapInArrow(blocks, "block bigint").groupBy("block").count().filter("count > 1")
+    found = counts.orderBy(F.desc("count"), "block").limit(_COMMON_BLOCKS).toArrow()
+    keys, times = (found[c].to_numpy() for c in ("block", "count"))
+    order = np.argsort(keys)
+    return CommonBlocks(keys[order], times[order])
 
 
 def sketch_documents(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Shingle count, set digest and block keys of every document."""
+    common = common_blocks(documents, words, percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingles(t.as_py(), words) for t in part.column(1)]
-                blocks = [sketch_blocks(s, percent) for s in sets]
+                blocks = [sketch_blocks(s, percent, common) for s in sets]
                 ends = np.cumsum([0, *map(len, blocks)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(blocks)))
                 ids = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import near_duplicates
-from ledgerwatch.llm.near_duplicates import most_different, similar_groups, sketch_blocks, without_near_duplicates
+from ledgerwatch.llm.near_duplicates import CommonBlocks, band_blocks, most_different, similar_groups, sketch_blocks, sketch_documents, without_near_duplicates
 from tests.llm import odd
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -122,3 +122,26 @@ def test_small_sets_meet_only_if_similar():
             grams = np.unique(draw.integers(0, 1 << 63, size, np.int64).view(np.uint64))
             if most_different(size - 1, percent) >= 1:
                 assert set(sketch_blocks(grams, percent).tolist()) & set(sketch_blocks(grams[1:], percent).tolist())
+
+
+def test_texts_that_quote_one_passage_share_no_block(spark):
+    """Made-up texts, each with the same passage, are not even candidates for each other."""
+    draw = random.Random(3)
+    passage = " ".join(f"quoted{i}" for i in range(45))
+    rows = [(i, " ".join(f"w{draw.randrange(10**9)}" for _ in range(100)) + " " + passage) for i in range(600)]
+    blocks = sketch_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).select(F.explode("blocks").alias("block"))
+    assert blocks.groupBy("block").count().filter("count > 1").count() == 0
+
+
+def test_similar_sets_share_a_block_whatever_is_common():
+    draw = np.random.default_rng(6)
+    for size in [*range(12, 80, 5), 127, 128, 150, 1000]:
+        for _ in range(20):
+            base = np.unique(draw.integers(0, 1 << 64, size, np.uint64))
+            drop = most_different(len(base), 80)
+            other = np.delete(base, draw.permutation(len(base))[: len(base) // 5])
+            assert drop >= len(base) - len(other)
+            keys = np.unique(np.concatenate([k for s in (base, other) for k, _ in band_blocks(s, 80)] or [np.empty(0, np.int64)]))
+            keys = keys[draw.random(len(keys)) < 0.6]
+            common = CommonBlocks(keys, draw.integers(2, 50, len(keys)))
+            assert len(np.intersect1d(sketch_blocks(base, 80, common), sketch_blocks(other, 80, common)))
